@@ -185,3 +185,44 @@ SELECT key, b.item, points, (CAST(points AS DOUBLE) - mean) / sd AS z
 FROM base b JOIN stats s USING (item)
 WHERE s.n >= 20 AND s.sd > 0 AND abs(CAST(points AS DOUBLE) - mean) > 4 * sd
 """
+
+# The category tree walked with a recursive query: each node's root, depth and name path.
+CATEGORY_PATHS_SQL = """
+WITH RECURSIVE walk(node_id, cur, parent, depth, path) AS (
+  SELECT node_id, node_id, parent_id, 0, node_name FROM category_tree
+  UNION ALL
+  SELECT w.node_id, p.node_id, p.parent_id, w.depth + 1, p.node_name || ' > ' || w.path
+  FROM walk w JOIN category_tree p ON p.node_id = w.parent
+),
+ends AS (SELECT * FROM walk WHERE parent IS NULL)
+SELECT t.node_id, e.cur AS top_id, CAST(e.depth AS INTEGER) AS depth, e.path
+FROM category_tree t LEFT JOIN ends e ON e.node_id = t.node_id
+"""
+
+TOP_ITEMS_PER_CATEGORY_SQL = CURRENT_CTE.replace("WITH ranked AS", "WITH RECURSIVE walk(node_id, cur, parent) AS (\n"
+  "  SELECT node_id, node_id, parent_id FROM category_tree\n"
+  "  UNION ALL SELECT w.node_id, p.node_id, p.parent_id FROM walk w JOIN category_tree p ON p.node_id = w.parent),\n"
+  "ranked AS") + """
+, tops AS (SELECT w.node_id, t.node_name AS category FROM walk w JOIN category_tree t ON t.node_id = w.cur WHERE w.parent IS NULL),
+counts AS (SELECT TRY_CAST(trim(rewardmatrixitemid) AS BIGINT) AS item_id, count(*) AS redemptions FROM cur GROUP BY 1),
+per AS (SELECT tops.category, c.item_id, c.redemptions FROM counts c JOIN reward_catalog r ON r.item_id = c.item_id
+        JOIN tops ON tops.node_id = r.category_node_id)
+SELECT category, CAST(rank AS INTEGER) AS rank, item_id, redemptions FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY redemptions DESC, item_id) AS rank FROM per)
+WHERE rank <= 3
+"""
+
+CATEGORY_POINTS_ROLLUP_SQL = CURRENT_CTE + """
+, anc AS (
+  WITH RECURSIVE up(node_id, ancestor) AS (
+    SELECT node_id, node_id FROM category_tree
+    UNION ALL
+    SELECT up.node_id, t.parent_id FROM up JOIN category_tree t ON t.node_id = up.ancestor
+    WHERE t.parent_id IN (SELECT node_id FROM category_tree))
+  SELECT * FROM up),
+per AS (SELECT TRY_CAST(trim(categoryhierarchyid) AS INTEGER) AS node, count(*) AS lines, sum(points) AS points
+        FROM cur GROUP BY 1)
+SELECT t.node_id, coalesce(sum(per.lines), 0) AS lines, CAST(coalesce(sum(per.points), 0) AS DECIMAL(38,2)) AS points
+FROM category_tree t LEFT JOIN anc ON anc.ancestor = t.node_id LEFT JOIN per ON per.node = anc.node_id
+GROUP BY t.node_id
+"""

@@ -52,3 +52,43 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+LOAD_CASES = [
+    ("account_load", "ACCOUNT_LOAD_SQL"),
+    ("changes_append", "CHANGES_APPEND_SQL"),
+    ("redemption_incremental_load", "REDEMPTION_INCREMENTAL_LOAD_SQL"),
+    ("batch_single_file", "BATCH_SINGLE_FILE_SQL"),
+    ("redemption_history_load", "REDEMPTION_HISTORY_LOAD_SQL"),
+    ("redemption_current_versions", "REDEMPTION_CURRENT_VERSIONS_SQL"),
+    ("history_as_of", "HISTORY_AS_OF_SQL"),
+    ("account_history", "ACCOUNT_HISTORY_SQL"),
+    ("merge_upsert_plain", "MERGE_UPSERT_PLAIN_SQL"),
+    ("merge_update_if_newer", "MERGE_UPDATE_IF_NEWER_SQL"),
+    ("merge_insert_unless_cancelled", "MERGE_INSERT_UNLESS_CANCELLED_SQL"),
+    ("merge_delete_cancelled", "MERGE_DELETE_CANCELLED_SQL"),
+    ("redemption_change_merge", "REDEMPTION_CHANGE_MERGE_SQL"),
+]
+
+TREE_CASES = [
+    ("category_paths", rd.category_paths, rds.CATEGORY_PATHS_SQL),
+    ("top_items_per_category", rd.top_items_per_category, rds.TOP_ITEMS_PER_CATEGORY_SQL),
+    ("category_points_rollup", rd.category_points_rollup, rds.CATEGORY_POINTS_ROLLUP_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql_name", LOAD_CASES, ids=[c[0] for c in LOAD_CASES])
+def test_load_jobs_match_reference_sql(spark, scale, name, sql_name):
+    from lakestrata.plans import loads
+    from lakestrata.plans import loads_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(getattr(loads, name)(spark, root), getattr(loads_sql, sql_name), root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", TREE_CASES, ids=[c[0] for c in TREE_CASES])
+def test_tree_jobs_match_reference_sql(spark, scale, name, job, sql):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(job(spark, root), sql, root)
