@@ -21,8 +21,12 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     including nodes without edges, which form components of their own.
     Returns (``node``, ``group_id``).
     """
-    e = edges.select(F.col(node).alias("n"), F.col(ident).alias("i")).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    e = edges.select(F.col(node).alias("n"), F.col(ident).alias("i")).distinct()
+    # an identifier held by a single node links nothing; dropping those shrinks the graph to its shared part
+    shared = e.groupBy("i").agg(F.count(F.lit(1)).alias("_deg")).where("_deg > 1").select("i")
+    e = e.join(shared, "i").checkpoint(eager=True)
+    all_nodes = nodes.select(F.col(node).alias("n")).distinct()
+    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     while True:
         ident_label = e.join(labels, "n").groupBy("i").agg(F.min("label").alias("il"))
         offered = e.join(ident_label, "i").groupBy("n").agg(F.min("il").alias("offer"))
@@ -35,4 +39,7 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
         labels = nxt.drop("changed")
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
+    out = all_nodes.join(labels, "n", "left").select(
+        F.col("n").alias(node), F.coalesce(F.col("label"), F.col("n")).alias("group_id")
+    )
+    return out

@@ -152,10 +152,13 @@ def redemption_history(feed: DataFrame) -> DataFrame:
 
 
 def redemption_history_load(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
-    """Keep the redemption history table: seed it from the backlog if absent, then apply the latest batch.
+    """Keep the redemption history table up to date with the landed batches.
 
-    Lines without a redemption id go to quarantine; the latest batch is also
-    written as its own single-file table; every written table gets a manifest.
+    Lines without a redemption id go to quarantine.  When no history exists it
+    is seeded from every landed batch in one pass; otherwise each batch newer
+    than the latest applied one is applied in landing order (a batch not later
+    than the history is rejected).  The latest batch is also written as its own
+    single-file table, and every written table gets a manifest.
     """
     lake = lake or new_lake(spark, "redemption_history_load")
     feed = T.redemption_feed(spark, root)
@@ -163,12 +166,16 @@ def redemption_history_load(spark: SparkSession, root: str, lake: Lake | None =
     latest = feed.agg(F.max("landed_at")).first()[0]
     hist_path = lake.path("history", "redemption")
     if not store.table_exists(spark, hist_path):
-        backlog = feed.where(F.col("landed_at") < F.lit(latest))
-        store.overwrite(redemption_history(backlog), hist_path)
-    batch = _history_rows(feed.where(F.col("landed_at") == F.lit(latest))).drop("landed_at")
-    lake.write(batch, "history", "redemption_latest_batch", files=1)
-    updated = H.apply_batch(store.read(spark, hist_path), batch, "redemptionid", latest)
-    store.overwrite(updated.select(*HISTORY_COLUMNS), hist_path)
+        store.overwrite(redemption_history(feed), hist_path)
+    else:
+        applied = store.read(spark, hist_path).agg(F.max("valid_from")).first()[0]
+        pending = feed.where(F.col("landed_at") > F.lit(applied)).select("landed_at").distinct().orderBy("landed_at")
+        for (batch_ts,) in pending.toLocalIterator():
+            batch = _history_rows(feed.where(F.col("landed_at") == F.lit(batch_ts))).drop("landed_at")
+            updated = H.apply_batch(store.read(spark, hist_path), batch, "redemptionid", batch_ts)
+            store.overwrite(updated.select(*HISTORY_COLUMNS), hist_path)
+    last = _history_rows(feed.where(F.col("landed_at") == F.lit(latest))).drop("landed_at")
+    lake.write(last, "history", "redemption_latest_batch", files=1)
     return store.read(spark, hist_path)
 
 

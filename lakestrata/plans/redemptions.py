@@ -348,14 +348,20 @@ def redemption_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
 def raw_vs_trusted_diff(spark: SparkSession, root: str) -> DataFrame:
     """Multiset difference of the raw feed and its trusted (current-line) table over the 38 columns.
 
-    Both sides are counted in one aggregation on the whole line; each surplus
-    occurrence is emitted once with the side that holds it.
+    One scan: every raw line is ranked within its key, and a line counts in
+    trusted when it is its key's current line.  Lines without a key get a
+    pseudo-key of their own (they are never trusted), so they form no group.
+    Both multiplicities are then counted in one aggregation on the whole line,
+    and each surplus occurrence is emitted once with the side that holds it.
     """
     feed = T.redemption_feed(spark, root)
     cols = T.REDEMPTION_COLUMNS
-    raw = feed.select(*cols, F.lit(1).alias("_raw"), F.lit(0).alias("_trusted"))
-    trusted = current_lines(feed).select(*cols, F.lit(0).alias("_raw"), F.lit(1).alias("_trusted"))
-    counts = raw.unionByName(trusted).groupBy(*cols).agg(F.sum("_raw").alias("r"), F.sum("_trusted").alias("t"))
+    keyed = feed.withColumn(KEY, redemption_key())
+    grouping = F.coalesce(F.col(KEY), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
+    w = Window.partitionBy("_g").orderBy(*latest_first())
+    ranked = keyed.withColumn("_g", grouping).withColumn("_rank", F.row_number().over(w))
+    tagged = ranked.select(*cols, (F.col(KEY).isNotNull() & (F.col("_rank") == 1)).cast("int").alias("_trusted"))
+    counts = tagged.groupBy(*cols).agg(F.count(F.lit(1)).alias("r"), F.sum("_trusted").alias("t"))
     surplus = counts.where(F.col("r") != F.col("t")).select(
         "redemptionid",
         F.when(F.col("r") > F.col("t"), "raw_only").otherwise("trusted_only").alias("side"),

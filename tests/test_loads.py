@@ -131,3 +131,13 @@ def test_history_load_laws(spark):
     orphan = closed.join(starts, (closed.redemptionid == starts.redemptionid) & (closed.valid_to == starts.s), "left_anti")
     assert orphan.count() == 0
     assert hist.where(F.col("is_current") != F.col("valid_to").isNull()).count() == 0
+
+
+def test_history_load_applies_new_batches_like_the_one_pass_build(spark):
+    feed = T.redemption_feed(spark, data_root())
+    times = [r.landed_at for r in feed.select("landed_at").distinct().orderBy(F.col("landed_at").desc()).limit(4).collect()]
+    cutoff = times[-1]
+    lk = lake(spark, "hist-inc")
+    store.overwrite(L.redemption_history(feed.where(F.col("landed_at") <= F.lit(cutoff))), lk.path("history", "redemption"))
+    incremental = L.redemption_history_load(spark, data_root(), lk)
+    assert rows(incremental) == rows(L.redemption_history(feed))
