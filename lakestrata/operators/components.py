@@ -2,8 +2,9 @@
 
 The graph is bipartite: members on one side, identifiers (emails, bank
 customer numbers) on the other.  Labels start as each member's own id and the
-minimum label is propagated member -> identifier -> member until nothing
-changes.  Every step is a join plus a grouped minimum with map-side combining,
+minimum label is propagated member -> identifier -> member, followed by a
+pointer-jumping step (each member takes its label's label), until nothing
+changes; the jumps make long chains collapse in logarithmically many rounds.  Every step is a join plus a grouped minimum with map-side combining,
 so a very popular identifier is reduced before it is shuffled; each round is
 checkpointed to keep the plan short.
 """
@@ -30,10 +31,17 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
     while True:
         ident_label = e.join(labels, "n").groupBy("i").agg(F.min("label").alias("il"))
         offered = e.join(ident_label, "i").groupBy("n").agg(F.min("il").alias("offer"))
-        nxt = labels.join(offered, "n", "left").select(
+        hooked = labels.join(offered, "n", "left").select(
             "n",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
+        )
+        # shortcut: take the label of your label (pointer jumping), so chains collapse in few rounds
+        parent = hooked.select(F.col("n").alias("_p"), F.col("label").alias("_pl"))
+        nxt = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
+            "n",
+            F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
+            (F.col("changed") | (F.col("_pl") < F.col("label"))).alias("changed"),
         ).checkpoint(eager=True)
         changed = nxt.where("changed").limit(1).count()
         labels = nxt.drop("changed")
