@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.events import props_fields
+from lakestrata.operators.sessions import session_starts
 from lakestrata.sources import tables as T
 from lakestrata.streaming.events import parse_event_lines
 
@@ -30,22 +31,18 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
     return first_deliveries(events_with_lines(spark, root))
 
 
-# A session ends when the next event is more than thirty minutes later; Spark's session
-# window closes at (last event + gap), so one microsecond is added to keep a gap of exactly
-# thirty minutes inside the session.
-SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """One row per member session: start, end, events and redeems."""
+def sessions(events: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per member session (a gap above ``gap_seconds`` starts a new one): start, end, events, redeems."""
     ev = events.where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
-    s = ev.groupBy("customer_id", F.session_window("ts", gap).alias("w")).agg(
-        F.min("ts").alias("session_start"),
+    tagged = session_starts(ev, "customer_id", "ts", "event_id", gap_seconds)
+    return tagged.groupBy("customer_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "redeem").alias("redeems"),
-    )
-    return s.select("customer_id", "session_start", "session_end", "events", "redeems")
+    ).select("customer_id", "session_start", "session_end", "events", "redeems")
 
 
 def events_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -147,3 +147,24 @@ def test_stratified_sample_is_stable_and_near_one_percent(spark):
     assert keys == sorted(r.key for r in rd.stratified_sample_program(spark, root).collect())
     total = rd.current_redemptions(spark, root).count()
     assert abs(len(keys) - 0.01 * total) < 4 * math.sqrt(0.01 * total) + 1
+
+
+def test_sessions_with_a_hot_member_match_a_sequential_scan(spark):
+    from lakestrata.operators.sessions import session_starts
+
+    random.seed(5)
+    base = dt.datetime(2024, 1, 1)
+    rows, t = [], {}
+    for i in range(3000):
+        g = 0 if random.random() < 0.5 else random.randint(1, 20)
+        t[g] = t.get(g, base) + dt.timedelta(minutes=random.choice([1, 5, 29, 30, 31, 90]))
+        rows.append((g, i, t[g]))
+    df = spark.createDataFrame(rows, "g int, id int, ts timestamp")
+    got = {r.id: r.session_start for r in session_starts(df, "g", "ts", "id", 1800, partitions=9).collect()}
+    want, last = {}, {}
+    for g, i, ts in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        prev = last.get(g)
+        start = ts if prev is None or ts - prev[0] > dt.timedelta(minutes=30) else prev[1]
+        last[g] = (ts, start)
+        want[i] = start
+    assert got == want
