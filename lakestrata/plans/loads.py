@@ -84,6 +84,43 @@ def redemption_load(
     return lake.read("trusted", "redemption")
 
 
+def typed_current_lines(feed: DataFrame) -> DataFrame:
+    """Current line per redemption with its fields typed, ready for reporting."""
+    from lakestrata.functions.parse import as_bigint, as_day, as_decimal, as_int
+    from lakestrata.operators.current import current_lines
+
+    cur = current_lines(feed)
+    day = as_day("redeemeddate")
+    return cur.select(
+        "key",
+        as_bigint("customerid").alias("member"),
+        as_int("programid").alias("program_id"),
+        as_bigint("rewardmatrixitemid").alias("item_id"),
+        as_int("categoryhierarchyid").alias("category_node_id"),
+        F.lower(F.trim("categoryname")).alias("category"),
+        as_int("quantity").alias("quantity"),
+        as_decimal("totalpointsredeemed").alias("points"),
+        as_decimal("cashbackamount").alias("cashback"),
+        day.alias("redeemed_day"),
+        as_day("cashbacksentdate").alias("cashback_sent_day"),
+        F.upper(F.trim("redemptionsourcecode")).alias("channel"),
+        "source_file",
+        "landed_at",
+        F.coalesce(F.date_format(day, "yyyyMM"), F.lit("unknown")).alias("redeemed_month"),
+    )
+
+
+def trusted_current_redemptions(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Write the trusted table of current redemptions, typed and partitioned by redeemed month.
+
+    Reports that filter on a month then read only that month's folders.
+    """
+    lake = lake or new_lake(spark, "trusted_current_redemptions")
+    path = lake.path("trusted", "redemption_current")
+    store.overwrite(typed_current_lines(T.redemption_feed(spark, root)), path, partition_by=["redeemed_month"])
+    return store.read(spark, path)
+
+
 def table_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The published list of live data files of the trusted redemption table after its load."""
     lake = new_lake(spark, "table_manifest")

@@ -4,6 +4,7 @@ The constants read the landing tables registered as views under their own
 names; the tests run them in DuckDB and compare with the written tables.
 """
 
+from lakestrata.plans.redemptions_sql import DAY, MEMBER, POINTS
 from lakestrata.sources.tables import ACCOUNT_COLUMNS, CHANGE_COLUMNS, FEED_COLUMNS, REDEMPTION_COLUMNS
 
 _R = ", ".join(REDEMPTION_COLUMNS)
@@ -87,3 +88,20 @@ MERGE_DELETE_CANCELLED_SQL = _merge_sql(delete_if="s.op = 'D'")
 REDEMPTION_CHANGE_MERGE_SQL = _merge_sql(
     update_if="s.updated_at > t.updated_at", insert_if="s.op <> 'D'", delete_if="s.op = 'D'"
 )
+
+
+TRUSTED_CURRENT_REDEMPTIONS_SQL = """
+WITH ranked AS (
+  SELECT *, trim(redemptionid) AS key,
+         row_number() OVER (PARTITION BY trim(redemptionid) ORDER BY landed_at DESC, source_file DESC, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in REDEMPTION_COLUMNS) + """) AS rn
+  FROM redemption_feed WHERE trim(redemptionid) IS NOT NULL)
+SELECT key, """ + MEMBER + """ AS member, TRY_CAST(trim(programid) AS INTEGER) AS program_id,
+       TRY_CAST(trim(rewardmatrixitemid) AS BIGINT) AS item_id, TRY_CAST(trim(categoryhierarchyid) AS INTEGER) AS category_node_id,
+       lower(trim(categoryname)) AS category, TRY_CAST(trim(quantity) AS INTEGER) AS quantity,
+       """ + POINTS.format(c="totalpointsredeemed") + """ AS points, """ + POINTS.format(c="cashbackamount") + """ AS cashback,
+       """ + DAY.format(c="redeemeddate") + """ AS redeemed_day, """ + DAY.format(c="cashbacksentdate") + """ AS cashback_sent_day,
+       upper(trim(redemptionsourcecode)) AS channel, source_file, landed_at,
+       coalesce(strftime(""" + DAY.format(c="redeemeddate") + """, '%Y%m'), 'unknown') AS redeemed_month
+FROM ranked WHERE rn = 1
+"""

@@ -99,12 +99,17 @@ def read(spark: SparkSession, table: str) -> DataFrame:
 def live_files(spark: SparkSession, table: str) -> list[str]:
     """Full paths of the data files that make up the table now."""
     files = []
+    fs = None
     for folder in live_folders(spark, table):
-        for f in _list(spark, folder):
-            name = f.rsplit("/", 1)[-1]
-            if not name.startswith(("_", ".")):
+        if fs is None:
+            fs, _ = _fs(spark, folder)
+        it = fs.listFiles(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
+        while it.hasNext():
+            f = str(it.next().getPath().toString())
+            rel = f[len(folder):]
+            if not any(part.startswith(("_", ".")) for part in rel.strip("/").split("/")):
                 files.append(f)
-    return files
+    return sorted(files)
 
 
 def _same_schema(a: StructType, b: StructType) -> bool:
@@ -119,11 +124,14 @@ def check_schema(spark: SparkSession, table: str, df: DataFrame) -> None:
             raise SchemaMismatch(f"batch schema {df.schema.simpleString()} differs from table {have.simpleString()}")
 
 
-def _write(df: DataFrame, table: str, kind: str, files: int | None) -> str:
+def _write(df: DataFrame, table: str, kind: str, files: int | None, partition_by: list[str] | None = None) -> str:
     spark = df.sparkSession
     folder = f"{table.rstrip('/')}/{VERSIONS}/{_next_number(spark, table):08d}-{kind}-{uuid.uuid4().hex[:12]}"
     out = df.repartition(files) if files else df
-    out.write.mode("errorifexists").parquet(folder)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     return folder
 
 
@@ -144,12 +152,16 @@ def read_manifest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.text(f"{table.rstrip('/')}/{MANIFEST}/manifest").select(F.col("value").alias("path"))
 
 
-def overwrite(df: DataFrame, table: str, files: int | None = None, manifest: bool = True) -> str:
+def overwrite(
+    df: DataFrame, table: str, files: int | None = None, manifest: bool = True, partition_by: list[str] | None = None
+) -> str:
     """Replace the table's rows with ``df``; ``df`` may read the table itself.
 
-    ``files`` fixes the number of data files (one writing task per file).
+    ``files`` fixes the number of data files (one writing task per file);
+    ``partition_by`` lays the data out in folders per value, so filters on
+    those columns skip whole folders when the table is read.
     """
-    folder = _write(df, table, "overwrite", files)
+    folder = _write(df, table, "overwrite", files, partition_by)
     if manifest:
         publish_manifest(df.sparkSession, table)
     return folder

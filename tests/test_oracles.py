@@ -56,6 +56,7 @@ def test_matches_reference_sql(spark, scale, name, job, sql):
 
 LOAD_CASES = [
     ("account_load", "ACCOUNT_LOAD_SQL"),
+    ("trusted_current_redemptions", "TRUSTED_CURRENT_REDEMPTIONS_SQL"),
     ("changes_append", "CHANGES_APPEND_SQL"),
     ("redemption_incremental_load", "REDEMPTION_INCREMENTAL_LOAD_SQL"),
     ("batch_single_file", "BATCH_SINGLE_FILE_SQL"),

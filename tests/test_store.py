@@ -70,3 +70,16 @@ def test_append_batches_in_order(spark):
     assert len(folders) == 3
     assert [spark.read.parquet(f).count() for f in folders] == [1, 2, 1]
     assert sorted(r.id for r in store.read(spark, path).collect()) == [1, 2, 3, 4]
+
+
+def test_partitioned_table_prunes_and_lists_nested_files(spark):
+    path = fresh(spark)
+    df = spark.range(40).withColumn("m", (F.col("id") % 4).cast("string"))
+    store.overwrite(df, path, partition_by=["m"])
+    back = store.read(spark, path)
+    assert back.count() == 40 and sorted(back.columns) == ["id", "m"]
+    assert back.where("m = '1'").count() == 10
+    plan = back.where("m = '1'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
+    listed = [r.path for r in store.read_manifest(spark, path).collect()]
+    assert len(listed) == len(store.live_files(spark, path)) >= 4
