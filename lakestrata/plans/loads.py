@@ -336,6 +336,53 @@ def gold_program_month(spark: SparkSession, root: str, lake: Lake | None = None)
     return lake.read("gold", "program_month")
 
 
+def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, landed_after) -> str:
+    """Bring the program-month gold table up to date with lines landed after ``landed_after``.
+
+    Only groups that can have changed are recomputed: the groups of the
+    affected redemptions' current lines before and after the new landings.
+    The recomputed groups are merged into the gold table (update and insert),
+    and affected groups left without lines are deleted.
+    """
+    from lakestrata.plans.redemptions import program_month_totals
+
+    feed = T.redemption_feed(spark, root)
+    touched = feed.where(F.col("landed_at") > F.lit(landed_after)).select(F.trim("redemptionid").alias("key")).distinct()
+
+    def groups(lines: DataFrame) -> DataFrame:
+        cur = typed_current_lines(lines).join(touched, "key", "left_semi")
+        return cur.where(F.col("redeemed_day").isNotNull()).select(
+            "program_id", F.date_format("redeemed_day", "yyyyMM").alias("month")
+        )
+
+    affected = groups(feed.where(F.col("landed_at") <= F.lit(landed_after))).unionByName(groups(feed)).distinct()
+    fresh = program_month_totals(feed, T.programs(spark, root)).join(affected, ["program_id", "month"], "left_semi")
+    emptied = affected.join(fresh, ["program_id", "month"], "left_anti")
+    gold_cols = fresh.columns
+    source = fresh.withColumn("op", F.lit("U")).unionByName(
+        emptied.select(
+            *[F.col(c) if c in ("program_id", "month") else F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in gold_cols],
+            F.lit("D").alias("op"),
+        )
+    )
+    spec = MergeSpec(["program_id", "month"], insert_if=F.col("s.op") != "D", delete_if=F.col("s.op") == "D")
+    return lake.write(source, "gold", "program_month", merge_spec=spec)
+
+
+def gold_program_month_incremental(spark: SparkSession, root: str, lookback_days: int = 30) -> DataFrame:
+    """Gold program-month table built from older landings, then refreshed with the last ``lookback_days`` of landings."""
+    from lakestrata.plans.redemptions import program_month_totals
+
+    lake = new_lake(spark, "gold_program_month_incremental")
+    feed = T.redemption_feed(spark, root)
+    latest = feed.agg(F.max("landed_at")).first()[0]
+    cutoff = latest - dt.timedelta(days=lookback_days)
+    older = feed.where(F.col("landed_at") <= F.lit(cutoff))
+    lake.write(program_month_totals(older, T.programs(spark, root)), "gold", "program_month")
+    refresh_gold_program_month(spark, root, lake, cutoff)
+    return lake.read("gold", "program_month")
+
+
 # ---- incremental loads ------------------------------------------------------------------------
 
 

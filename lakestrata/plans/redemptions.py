@@ -18,10 +18,9 @@ from lakestrata.operators.running import running_total
 from lakestrata.sources import tables as T
 
 
-def current_redemptions(spark: SparkSession, root: str) -> DataFrame:
-    """Current line per redemption with the commonly used typed fields added."""
-    cur = current_lines(T.redemption_feed(spark, root))
-    return cur.select(
+def with_typed_fields(lines: DataFrame) -> DataFrame:
+    """Lines with ``points``, ``day`` (redeemed day) and ``member`` parsed from their text."""
+    return lines.select(
         "*",
         as_decimal("totalpointsredeemed").alias("points"),
         as_day("redeemeddate").alias("day"),
@@ -29,6 +28,11 @@ def current_redemptions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_redemptions(spark: SparkSession, root: str) -> DataFrame:
+    """Current line per redemption with the commonly used typed fields added."""
+    return with_typed_fields(current_lines(T.redemption_feed(spark, root)))
+
+
 def top_customers_points(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` members with the most redeemed points over current redemptions, ranked 1..n."""
     cur = current_redemptions(spark, root).where(F.col("member").isNotNull())
@@ -302,9 +306,9 @@ def redemptions_asof_account(spark: SparkSession, root: str) -> DataFrame:
     return j.select("key", "member", "day", "snapshot_date", "tier", "status")
 
 
-def gold_program_month_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Redemptions, members, points and point value per program and month, over current redemptions."""
-    cur = current_redemptions(spark, root).where(F.col("day").isNotNull())
+def program_month_totals(feed: DataFrame, programs: DataFrame) -> DataFrame:
+    """Redemptions, members, points and point value per program and month over the feed's current lines."""
+    cur = with_typed_fields(current_lines(feed)).where(F.col("day").isNotNull())
     rows = cur.select(
         as_int("programid").alias("pid"),
         F.date_format("day", "yyyyMM").alias("month"),
@@ -316,7 +320,7 @@ def gold_program_month_frame(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("member_text").alias("members"),
         F.coalesce(F.sum("points"), F.lit(0)).cast(MONEY).alias("points"),
     )
-    j = per.join(_programs(spark, root), F.col("pid") == F.col("program_id"))
+    j = per.join(broadcast_if_small(programs), F.col("pid") == F.col("program_id"))
     return j.select(
         "program_id",
         "month",
@@ -328,6 +332,11 @@ def gold_program_month_frame(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_program_month_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Redemptions, members, points and point value per program and month, over current redemptions."""
+    return program_month_totals(T.redemption_feed(spark, root), T.programs(spark, root))
+
+
 def redemption_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """The current line of every redemption with its landing time and number of distinct versions.
 
