@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.parse import MONEY, as_bigint, as_day, as_decimal, as_int, clean_lower
-from lakestrata.operators.current import KEY, current_lines, latest_first, redemption_key
+from lakestrata.operators.current import KEY, current_lines, redemption_key
 from lakestrata.operators.hierarchy import ancestor_pairs, resolve_roots
 from lakestrata.operators.joins import asof_join, broadcast_if_small
 from lakestrata.operators.running import running_total
@@ -340,37 +340,32 @@ def gold_program_month_frame(spark: SparkSession, root: str) -> DataFrame:
 def redemption_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """The current line of every redemption with its landing time and number of distinct versions.
 
-    One shuffle: within a key the lines are sorted so identical lines are
-    adjacent, and a version is counted wherever a line differs from the previous one.
+    Versions are counted by de-duplicating whole lines and counting per key,
+    both aggregations with map-side combining; the current line comes from the
+    current-line operator.  Both sides have one row per key and are joined on it,
+    so no step needs all lines of one key in one task.
     """
     feed = T.redemption_feed(spark, root)
     keyed = feed.withColumn(KEY, redemption_key()).where(F.col(KEY).isNotNull())
-    w = Window.partitionBy(KEY).orderBy(*latest_first())
-    whole = F.struct(*[F.col(c) for c in T.FEED_COLUMNS])
-    ranked = keyed.withColumn("_rank", F.row_number().over(w)).withColumn(
-        "_new", F.when(whole.eqNullSafe(F.lag(whole).over(w)), 0).otherwise(1)
-    )
-    counted = ranked.withColumn("versions", F.sum("_new").over(Window.partitionBy(KEY)).cast("bigint"))
-    return counted.where(F.col("_rank") == 1).select(*T.REDEMPTION_COLUMNS, KEY, "landed_at", "versions")
+    versions = keyed.select(KEY, *T.FEED_COLUMNS).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
+    cur = current_lines(feed).select(*T.REDEMPTION_COLUMNS, KEY, "landed_at")
+    return cur.join(versions, KEY).select(*T.REDEMPTION_COLUMNS, KEY, "landed_at", "versions")
 
 
 def raw_vs_trusted_diff(spark: SparkSession, root: str) -> DataFrame:
     """Multiset difference of the raw feed and its trusted (current-line) table over the 38 columns.
 
-    One scan: every raw line is ranked within its key, and a line counts in
-    trusted when it is its key's current line.  Lines without a key get a
-    pseudo-key of their own (they are never trusted), so they form no group.
-    Both multiplicities are then counted in one aggregation on the whole line,
-    and each surplus occurrence is emitted once with the side that holds it.
+    Both sides are counted in one aggregation on the whole line (combined on
+    the map side, so many copies of one line cost little), and each surplus
+    occurrence is emitted once with the side that holds it.  The trusted side
+    comes from the current-line operator, whose partial per-key limit keeps a
+    key with very many lines from landing in one task.
     """
     feed = T.redemption_feed(spark, root)
     cols = T.REDEMPTION_COLUMNS
-    keyed = feed.withColumn(KEY, redemption_key())
-    grouping = F.coalesce(F.col(KEY), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
-    w = Window.partitionBy("_g").orderBy(*latest_first())
-    ranked = keyed.withColumn("_g", grouping).withColumn("_rank", F.row_number().over(w))
-    tagged = ranked.select(*cols, (F.col(KEY).isNotNull() & (F.col("_rank") == 1)).cast("int").alias("_trusted"))
-    counts = tagged.groupBy(*cols).agg(F.count(F.lit(1)).alias("r"), F.sum("_trusted").alias("t"))
+    raw = feed.select(*cols, F.lit(1).alias("_raw"), F.lit(0).alias("_trusted"))
+    trusted = current_lines(feed).select(*cols, F.lit(0).alias("_raw"), F.lit(1).alias("_trusted"))
+    counts = raw.unionByName(trusted).groupBy(*cols).agg(F.sum("_raw").alias("r"), F.sum("_trusted").alias("t"))
     surplus = counts.where(F.col("r") != F.col("t")).select(
         "redemptionid",
         F.when(F.col("r") > F.col("t"), "raw_only").otherwise("trusted_only").alias("side"),
