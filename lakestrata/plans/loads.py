@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.events import raw_fields, split_lines, typed_events
-from lakestrata.functions.parse import csv_field_count, year_month_prefix
+from lakestrata.functions.parse import as_bigint, as_day, as_decimal, as_int, csv_field_count, year_month_prefix
+from lakestrata.operators.current import current_lines
 from lakestrata.layers import Lake, MergeSpec
 from lakestrata.operators import history as H
 from lakestrata.operators.merge import merge
+from lakestrata.plans.redemptions import gold_program_month_frame, program_month_totals
 from lakestrata.session import new_work_dir
 from lakestrata.sinks import store
 from lakestrata.sources import tables as T
@@ -86,9 +88,6 @@ def redemption_load(
 
 def typed_current_lines(feed: DataFrame) -> DataFrame:
     """Current line per redemption with its fields typed, ready for reporting."""
-    from lakestrata.functions.parse import as_bigint, as_day, as_decimal, as_int
-    from lakestrata.operators.current import current_lines
-
     cur = current_lines(feed)
     day = as_day("redeemeddate")
     return cur.select(
@@ -329,8 +328,6 @@ def apply_changes(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Data
 
 def gold_program_month(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
     """Gold table of redemptions, members, points and point value per program and month, by overwrite."""
-    from lakestrata.plans.redemptions import gold_program_month_frame
-
     lake = lake or new_lake(spark, "gold_program_month")
     lake.write(gold_program_month_frame(spark, root), "gold", "program_month")
     return lake.read("gold", "program_month")
@@ -344,8 +341,6 @@ def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, lande
     The recomputed groups are merged into the gold table (update and insert),
     and affected groups left without lines are deleted.
     """
-    from lakestrata.plans.redemptions import program_month_totals
-
     feed = T.redemption_feed(spark, root)
     touched = feed.where(F.col("landed_at") > F.lit(landed_after)).select(F.trim("redemptionid").alias("key")).distinct()
 
@@ -371,8 +366,6 @@ def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, lande
 
 def gold_program_month_incremental(spark: SparkSession, root: str, lookback_days: int = 30) -> DataFrame:
     """Gold program-month table built from older landings, then refreshed with the last ``lookback_days`` of landings."""
-    from lakestrata.plans.redemptions import program_month_totals
-
     lake = new_lake(spark, "gold_program_month_incremental")
     feed = T.redemption_feed(spark, root)
     latest = feed.agg(F.max("landed_at")).first()[0]
