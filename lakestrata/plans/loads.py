@@ -437,18 +437,19 @@ def infer_text_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest type every non-null value of each text column fits, in one aggregation pass.
 
     Candidates, narrowest first: int, bigint, double, boolean, date, timestamp;
-    otherwise string.  A column with no values stays string.
+    otherwise string.  The columns are unpivoted to (column, value) pairs, each
+    value gets a bit mask of the candidates it fits, and the masks are AND-ed
+    per column, so the checks are one small expression whatever the column
+    count.  A column with no values stays string.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.count(c).alias(f"{c}__n"))
-        for k in _INFER_ORDER:
-            aggs.append(F.count_if(F.col(c).isNotNull() & _fits(c, k)).alias(f"{c}__{k}"))
-    row = df.agg(*aggs).first().asDict()
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    cells = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+    mask = sum(F.when(_fits("value", k), F.lit(1 << i)).otherwise(F.lit(0)) for i, k in enumerate(_INFER_ORDER))
+    masks = {r.column_name: r.mask for r in cells.groupBy("column_name").agg(F.bit_and(mask).alias("mask")).collect()}
     out = {}
     for c in columns:
-        n = row[f"{c}__n"]
-        out[c] = next((k for k in _INFER_ORDER if n > 0 and row[f"{c}__{k}"] == n), "string")
+        m = masks.get(c)
+        out[c] = next((k for i, k in enumerate(_INFER_ORDER) if m is not None and m & (1 << i)), "string")
     return out
 
 
