@@ -141,3 +141,13 @@ def test_history_load_applies_new_batches_like_the_one_pass_build(spark):
     store.overwrite(L.redemption_history(feed.where(F.col("landed_at") <= F.lit(cutoff))), lk.path("history", "redemption"))
     incremental = L.redemption_history_load(spark, data_root(), lk)
     assert rows(incremental) == rows(L.redemption_history(feed))
+
+
+def test_quarantine_holds_exactly_the_lines_of_failed_files(spark):
+    feed = T.redemption_feed(spark, data_root())
+    report = fq.feed_control_check(spark, data_root())
+    bad = fq.quarantine_failed_files(feed, report)
+    failed = {r.file_name for r in report.where("feed = 'redemption' AND status <> 'ok'").collect()}
+    want = sum(1 for r in feed.select("source_file").collect() if r.source_file in failed)
+    assert bad.count() == want
+    assert {r.source_file for r in bad.select("source_file").distinct().collect()} <= failed
