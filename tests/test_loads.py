@@ -151,3 +151,12 @@ def test_quarantine_holds_exactly_the_lines_of_failed_files(spark):
     want = sum(1 for r in feed.select("source_file").collect() if r.source_file in failed)
     assert bad.count() == want
     assert {r.source_file for r in bad.select("source_file").distinct().collect()} <= failed
+
+
+def test_source_file_names_keep_plus_signs_and_spaces(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    for name in ("a+b c.psv", "plain.psv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("x|y\n1|2\n")
+    df = landing.with_source_file(landing.read_delimited_with_header(spark, folder))
+    assert sorted(r.filename for r in df.collect()) == ["a+b c.psv", "plain.psv"]
