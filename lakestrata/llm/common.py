@@ -15,6 +15,8 @@ from lakestrata.session import new_work_dir
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _FOLD = bytes.maketrans(UPPER.encode(), LOWER.encode())
 _WORDS = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in _FOLD
@@ -74,11 +76,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the cluster's shared folder and read back.
 
     This fixes the rows for every later use: a lost executor costs a re-read, not a recomputation
-    that might number or sample rows differently.
+    that might number or sample rows differently.  Shuffle files of the write are removed with it.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lowered(text) -> F.Column:

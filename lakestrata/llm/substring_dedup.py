@@ -5,15 +5,15 @@ the corpus.  Positions are ranked by ever longer prefixes, as in the constructio
 a suffix array: equal ranks mean equal prefixes, and a position whose rank is unique
 drops out.
 
-1. *A quarter to a third of the length, at sampled positions.*  Among the strings of
+1. *A third of the length, at sampled positions.*  Among the strings of
    ``GRAM`` bytes inside a window of ``length`` bytes, the one with the smallest hash
    is the window's anchor.  Equal windows have equal anchors at the same place, so only
    anchors that recur can lie in repeated windows; about one position in 35 is an anchor.
 2. *The whole surroundings of an anchor*, that is all windows it stands for.  If they
    recur as a whole, all but the first occurrence are repeated.
 3. *Single windows*, where surroundings agree in part: at the edges of repeated passages.
-   Their positions are sorted by the ranks at offset 0 and a quarter, then also at the
-   half and three quarters, until they are unique or the length is reached.
+   Their positions are sorted by the rank of the first half of the length; those that are
+   not unique are ranked again by the pair of that and the rank at the offset of a half.
 
 Repeats inside one Arrow batch are settled there, which keeps a passage that many
 documents share from gathering in one task.
@@ -157,22 +157,21 @@ def anchor_rows(docs: DataFrame, doc_id: str, text: str, length: int, gram: int)
     return docs.select(doc_id, text).mapInArrow(run, ANCHOR)
 
 
-POSITION = StructType([StructField("doc", LongType()), StructField("at", LongType()), *[StructField(f"rank{i}", LongType()) for i in range(4)]])
+POSITION = StructType([StructField(n, LongType()) for n in ("doc", "at", "half", "rest")])
 
 
 def position_ranks(docs: DataFrame, doc_id: str, text: str, windows: str, length: int) -> DataFrame:
-    """The positions in each document's ``windows`` with the ranks of the four quarters that follow."""
-    quarter = -(-length // 4)
-    offsets = [0, quarter, 2 * quarter, length - quarter]
+    """The positions in each document's ``windows`` with the ranks of the two halves that follow."""
+    half = -(-length // 2)
 
     def run(batches):
         for batch in batches:
             out = []
             ids = batch.column(doc_id).to_pylist()
             for doc, value, spans in zip(ids, text_bytes(batch, text), batch.column(windows).to_pylist()):
-                hashes = gram_hashes(np.frombuffer(value, np.uint8), quarter).view(np.int64)
+                hashes = gram_hashes(np.frombuffer(value, np.uint8), half).view(np.int64)
                 at = np.unique(np.concatenate([np.arange(s["lo"], s["hi"] + 1) for s in spans]))
-                out.append([np.full(len(at), doc), at, *(hashes[at + o] for o in offsets)])
+                out.append([np.full(len(at), doc), at, hashes[at], hashes[at + length - half]])
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], names=POSITION.names)
 
@@ -195,14 +194,15 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     spans = unused(docs, "windows")
     partly = found.where("first").groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias(spans))
     positions = position_ranks(docs.join(partly, docs[doc_id] == partly["doc"]), doc_id, text, spans, length)
-    half, full = Window.partitionBy("rank0", "rank1"), Window.partitionBy("rank0", "rank1", "rank2", "rank3")
+    half, full = Window.partitionBy("half"), Window.partitionBy("half", "rest")
     again = (
-        positions.repartition("rank0", "rank1")
+        positions.repartition("half")
         .withColumn("first", F.min(place("at")).over(full))
         .withColumn("shared", F.count(F.lit(1)).over(half) > 1)
         .where(F.col("shared") & (F.col("first") != place("at")))
         .select("doc", F.col("at").alias("lo"), F.col("at").alias("hi"))
     )
+    again = stored(again, "repeated-positions")
     return found.where("NOT first").select("doc", "lo", "hi").unionByName(again)
 
 
