@@ -73,7 +73,8 @@ def file_name_of(path_col) -> Column:
 
 
 # A double-quoted CSV field in which a backslash escapes the next character.
-QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
+# Possessive, so that a field of any length is read without recursion.
+QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def csv_field_count(line) -> Column:

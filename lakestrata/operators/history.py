@@ -92,6 +92,19 @@ def history_of_batches(
     ).drop("_next")
 
 
+def apply_batches(history: DataFrame, rows: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """History after several batches, all later than those it holds, in one pass.
+
+    A live version ends at the first of the new batches that holds its key.
+    """
+    first = rows.groupBy(F.col(key).alias("_k")).agg(F.min(batch_col).alias("_end"))
+    ends = F.col("is_current") & F.col("_end").isNotNull()
+    closed = history.join(first, history[key] == first["_k"], "left").withColumns({
+        "valid_to": F.when(ends, F.col("_end")).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~ends
+    })
+    return closed.select(*history.columns).unionByName(history_of_batches(rows, key, batch_col).select(*history.columns))
+
+
 def current_versions(history: DataFrame, current: str = "is_current") -> DataFrame:
     """Live versions; a NULL flag counts as not live."""
     return history.where(F.col(current).eqNullSafe(True))

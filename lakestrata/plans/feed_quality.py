@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.parse import MONEY, as_bigint, as_day, as_decimal, year_month_prefix
 from lakestrata.operators.components import min_label_components
+from lakestrata.layers import Lake
+from lakestrata.plans.loads import new_lake
 from lakestrata.sources import tables as T
 
 
@@ -71,10 +73,16 @@ def split_by_redeemed_date(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def date_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Redemption lines whose redeemed date is missing, wrongly formatted or not a real day."""
-    _, bad = split_by_redeemed_date(T.redemption_feed(spark, root))
-    return bad.select("redemptionid", "source_file", "redeemeddate", "reason")
+def date_quality_quarantine(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Redemption lines whose redeemed date is missing, wrongly formatted or not a real day.
+
+    They are written to quarantine, all other lines to the trusted table.
+    """
+    lake = lake or new_lake(spark, "date_quality_quarantine")
+    good, bad = split_by_redeemed_date(T.redemption_feed(spark, root))
+    lake.write(bad, "quarantine", "redemption_dates")
+    lake.write(good, "trusted", "redemption")
+    return lake.read("quarantine", "redemption_dates").select("redemptionid", "source_file", "redeemeddate", "reason")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -127,10 +135,13 @@ def mask_email(c: str = "emailaddress"):
     return masked, F.sha2(email, 256)
 
 
-def email_mask(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed line's redemption id with its email masked and hashed; no clear-text email is kept."""
+def email_mask(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Every feed line's redemption id with its email masked and hashed, stored without any clear-text email."""
+    lake = lake or new_lake(spark, "email_mask")
     masked, hashed = mask_email()
-    return T.redemption_feed(spark, root).select("redemptionid", masked.alias("masked"), hashed.alias("email_hash"))
+    rows = T.redemption_feed(spark, root).select("redemptionid", masked.alias("masked"), hashed.alias("email_hash"))
+    lake.write(rows, "trusted", "redemption_email")
+    return lake.read("trusted", "redemption_email")
 
 
 def household_split_check(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +222,18 @@ def feed_control_report(feed: DataFrame, events: DataFrame, control: DataFrame)
     return j.select("file_name", "feed", "declared_rows", actual.alias("actual_rows"), status.alias("status"))
 
 
-def feed_control_check(spark: SparkSession, root: str) -> DataFrame:
-    """Landing files reconciled against the control records: declared vs delivered rows and a status."""
-    return feed_control_report(T.redemption_feed(spark, root), T.event_lines(spark, root), T.feed_files(spark, root))
+def feed_control_check(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Landing files reconciled against the control records: declared vs delivered rows and a status.
+
+    The report is written, and the lines of files that fail go to quarantine.
+    """
+    lake = lake or new_lake(spark, "feed_control_check")
+    feed, events = T.redemption_feed(spark, root), T.event_lines(spark, root)
+    lake.write(feed_control_report(feed, events, T.feed_files(spark, root)), "trusted", "feed_control")
+    report = lake.read("trusted", "feed_control")
+    lake.write(quarantine_failed_files(feed, report), "quarantine", "redemption_files")
+    lake.write(quarantine_failed_files(events, report, "file_name", "events"), "quarantine", "event_files")
+    return report
 
 
 def quarantine_failed_files(feed: DataFrame, report: DataFrame, file_col: str = "source_file", feed_name: str = "redemption") -> DataFrame:
@@ -222,7 +242,7 @@ def quarantine_failed_files(feed: DataFrame, report: DataFrame, file_col: str =
     return feed.join(bad, file_col, "left_semi")
 
 
-def approx_distinct_members(spark: SparkSession, root: str, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
+def approx_distinct_members(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Estimated distinct members per program and month; groups that may be small are counted exactly.
 
     HyperLogLog++ gives every group an estimate in one map-side-combined pass.

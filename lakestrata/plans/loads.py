@@ -23,6 +23,7 @@ from lakestrata.plans.redemptions import gold_program_month_frame, program_month
 from lakestrata.session import new_work_dir
 from lakestrata.sinks import store
 from lakestrata.sources import tables as T
+from lakestrata.sources.landing import read_with_inference
 
 
 def new_lake(spark: SparkSession, name: str) -> Lake:
@@ -117,7 +118,8 @@ def trusted_current_redemptions(spark: SparkSession, root: str, lake: Lake | Non
     lake = lake or new_lake(spark, "trusted_current_redemptions")
     path = lake.path("trusted", "redemption_current")
     store.overwrite(typed_current_lines(T.redemption_feed(spark, root)), path, partition_by=["redeemed_month"])
-    return store.read(spark, path)
+    # Spark reads folder names that are all digits as numbers
+    return store.read(spark, path).withColumn("redeemed_month", F.col("redeemed_month").cast("string"))
 
 
 def table_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +158,13 @@ def event_line_reasons(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"fields": n, "reason": reason})
 
 
-def event_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Event lines that are headers or have the wrong number of fields, written to a quarantine table."""
-    lake = new_lake(spark, "event_line_quarantine")
+def event_line_quarantine(spark: SparkSession, root: str, lake: Lake | None = None) -> DataFrame:
+    """Event lines that are headers or have the wrong number of fields, written to quarantine; good lines pass on."""
+    lake = lake or new_lake(spark, "event_line_quarantine")
     tagged = event_line_reasons(T.event_lines(spark, root))
-    lake.write(tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "fields", "reason"), "quarantine", "event_lines")
-    return lake.read("quarantine", "event_lines")
+    lake.write(tagged.where(F.col("reason").isNotNull()), "quarantine", "event_lines")
+    lake.write(tagged.where(F.col("reason").isNull()).drop("fields", "reason"), "trusted", "event_lines")
+    return lake.read("quarantine", "event_lines").select("file_name", "line_no", "fields", "reason")
 
 
 # ---- history ----------------------------------------------------------------------------------
@@ -191,28 +194,38 @@ def redemption_history_load(spark: SparkSession, root: str, lake: Lake | None =
     """Keep the redemption history table up to date with the landed batches.
 
     Lines without a redemption id go to quarantine.  When no history exists it
-    is seeded from every landed batch in one pass; otherwise each batch newer
-    than the latest applied one is applied in landing order (a batch not later
-    than the history is rejected).  The latest batch is also written as its own
-    single-file table, and every written table gets a manifest.
+    is seeded from every landed batch; otherwise all newer batches are applied in
+    one pass, and a batch that arrives after a later one was applied is rejected.
+    The latest batch is also written as its own table, and every written table
+    gets a manifest.
     """
     lake = lake or new_lake(spark, "redemption_history_load")
     feed = T.redemption_feed(spark, root)
     lake.write(feed.where(F.col("redemptionid").isNull()), "quarantine", "redemption")
     latest = feed.agg(F.max("landed_at")).first()[0]
-    hist_path = lake.path("history", "redemption")
-    if not store.table_exists(spark, hist_path):
-        store.overwrite(redemption_history(feed), hist_path)
-    else:
-        applied = store.read(spark, hist_path).agg(F.max("valid_from")).first()[0]
-        pending = feed.where(F.col("landed_at") > F.lit(applied)).select("landed_at").distinct().orderBy("landed_at")
-        for (batch_ts,) in pending.toLocalIterator():
-            batch = _history_rows(feed.where(F.col("landed_at") == F.lit(batch_ts))).drop("landed_at")
-            updated = H.apply_batch(store.read(spark, hist_path), batch, "redemptionid", batch_ts)
-            store.overwrite(updated.select(*HISTORY_COLUMNS), hist_path)
+    _bring_up_to_date(lake, "redemption", _history_rows(feed), "redemptionid", "landed_at", HISTORY_COLUMNS)
     last = _history_rows(feed.where(F.col("landed_at") == F.lit(latest))).drop("landed_at")
-    lake.write(last, "history", "redemption_latest_batch", files=1)
-    return store.read(spark, hist_path)
+    lake.write(last, "history", "redemption_latest_batch")
+    return lake.read("history", "redemption")
+
+
+def _bring_up_to_date(lake: Lake, table: str, rows: DataFrame, key: str, batch_col: str, columns: list[str]) -> None:
+    """Seed a history table, or apply all batches later than those it holds in one pass.
+
+    A batch that is not later than the latest applied one, and was not applied, raises ``HistoryOrderError``.
+    """
+    if not lake.exists("history", table):
+        lake.write(H.history_of_batches(rows, key, batch_col).select(*columns), "history", table)
+        return
+    held = lake.read("history", table)
+    applied = F.lit(held.agg(F.max("valid_from")).first()[0])
+    known = held.select(F.col(key), F.col("valid_from").alias(batch_col))
+    late = rows.where(F.col(batch_col) <= applied).join(known, [key, batch_col], "left_anti").select(batch_col).first()
+    if late:
+        raise H.HistoryOrderError(f"batch time {late[0]} is not later than the latest applied one")
+    pending = rows.where(F.col(batch_col) > applied)
+    if not pending.isEmpty():
+        lake.write(H.apply_batches(held, pending, key, batch_col), "history", table)
 
 
 def redemption_current_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -239,11 +252,8 @@ def account_history(spark: SparkSession, root: str, lake: Lake | None = None) ->
     """Type-2 history of accounts, one version per delivered account state, batches by snapshot date."""
     lake = lake or new_lake(spark, "account_history")
     rows = T.account_snapshots(spark, root).distinct()
-    hist = H.history_of_batches(rows, "customer_id", "snapshot_date").select(
-        *ACCOUNT_HISTORY_COLUMNS, "valid_from", "valid_to", "is_current"
-    )
-    if not lake.exists("history", "account"):
-        lake.write(hist, "history", "account")
+    columns = [*ACCOUNT_HISTORY_COLUMNS, "valid_from", "valid_to", "is_current"]
+    _bring_up_to_date(lake, "account", rows, "customer_id", "snapshot_date", columns)
     return lake.read("history", "account")
 
 
@@ -417,47 +427,10 @@ def redemption_incremental_load(spark: SparkSession, root: str, runs: int = 4) -
 
 # ---- schema inference -------------------------------------------------------------------------
 
-_INFER_ORDER = ["int", "bigint", "double", "boolean", "date", "timestamp"]
-
-
-def _fits(c, kind: str):
-    col = F.col(c)
-    if kind in ("int", "bigint"):
-        return col.rlike(r"^[+-]?[0-9]+$") & col.try_cast(kind).isNotNull()
-    if kind == "double":
-        return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    if kind == "boolean":
-        return F.lower(col).isin("true", "false")
-    if kind == "date":
-        return col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & col.try_cast("date").isNotNull()
-    return col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9:.]+$") & col.try_cast("timestamp").isNotNull()
-
-
-def infer_text_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """The narrowest type every non-null value of each text column fits, in one aggregation pass.
-
-    Candidates, narrowest first: int, bigint, double, boolean, date, timestamp;
-    otherwise string.  The columns are unpivoted to (column, value) pairs, each
-    value gets a bit mask of the candidates it fits, and the masks are AND-ed
-    per column, so the checks are one small expression whatever the column
-    count.  A column with no values stays string.
-    """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    cells = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-    mask = sum(F.when(_fits("value", k), F.lit(1 << i)).otherwise(F.lit(0)) for i, k in enumerate(_INFER_ORDER))
-    masks = {r.column_name: r.mask for r in cells.groupBy("column_name").agg(F.bit_and(mask).alias("mask")).collect()}
-    out = {}
-    for c in columns:
-        m = masks.get(c)
-        out[c] = next((k for i, k in enumerate(_INFER_ORDER) if m is not None and m & (1 << i)), "string")
-    return out
-
-
 def scan_infer_types(spark: SparkSession, root: str) -> DataFrame:
-    """The redemption feed with each text column cast to the type its values imply."""
-    feed = T.redemption_feed(spark, root)
-    types = infer_text_types(feed, T.REDEMPTION_COLUMNS)
-    return feed.select(
-        *[(F.col(c).try_cast(t) if t != "string" else F.col(c)).alias(c) for c, t in types.items()],
-        *T.LINEAGE_COLUMNS,
-    )
+    """The redemption feed, exported as delimited text with a header, read with the types that its values imply."""
+    path = f"{new_work_dir(spark, 'scan_infer_types')}/redemption"
+    text = dict(sep="|", header=True, escape='"', quoteAll=True, emptyValue="", nullValue=None)
+    feed = T.redemption_feed(spark, root).select(*T.REDEMPTION_COLUMNS, *T.LINEAGE_COLUMNS)
+    feed.write.options(**{k: v for k, v in text.items() if v is not None}).csv(path)
+    return read_with_inference(spark, path, sep="|", escape='"', multiLine=True)

@@ -427,19 +427,22 @@ def stratified_sample_program(
 
     Each line is kept when a hash of its key and the seed falls below the
     fraction, so the sample is reproducible, needs no per-program state and is
-    the same on a re-run after a lost executor.  ``weight`` is the inverse of
+    the same on a re-run after a lost executor.  A program too small for the fraction is represented by
+    its line with the smallest hash.  ``weight`` is the inverse of
     the realised sampling rate of the line's program.
     """
     cur = current_redemptions(spark, root).select(
         F.trim("programid").alias("program"), "key", "member", "day", "points"
     )
     u = (F.xxhash64("key", F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(2**63))
-    flagged = cur.withColumn("_keep", u < fraction)
-    sizes = flagged.groupBy("program").agg(
-        F.count(F.lit(1)).alias("stratum_size"), F.count_if("_keep").alias("sampled")
-    )
-    sample = flagged.where("_keep").drop("_keep")
-    return sample.join(sizes, sample["program"].eqNullSafe(sizes["program"])).select(
-        sample["program"], "key", "member", "day", "points", "stratum_size",
+    drawn = cur.withColumn("_u", u)
+    sizes = drawn.groupBy("program").agg(
+        F.count(F.lit(1)).alias("stratum_size"),
+        F.greatest(F.count_if(F.col("_u") < fraction), F.lit(1)).alias("sampled"),
+        F.min("_u").alias("_least"),
+    )
+    chosen = drawn["program"].eqNullSafe(sizes["program"]) & ((F.col("_u") < fraction) | (F.col("_u") == F.col("_least")))
+    return drawn.join(sizes, chosen).select(
+        drawn["program"], "key", "member", "day", "points", "stratum_size",
         (F.col("stratum_size") / F.col("sampled")).alias("weight"),
     )

@@ -124,9 +124,12 @@ def check_schema(spark: SparkSession, table: str, df: DataFrame) -> None:
             raise SchemaMismatch(f"batch schema {df.schema.simpleString()} differs from table {have.simpleString()}")
 
 
-def _write(df: DataFrame, table: str, kind: str, files: int | None, partition_by: list[str] | None = None) -> str:
+def _write(
+    df: DataFrame, table: str, kind: str, files: int | None, partition_by: list[str] | None = None, tag: str = ""
+) -> str:
     spark = df.sparkSession
-    folder = f"{table.rstrip('/')}/{VERSIONS}/{_next_number(spark, table):08d}-{kind}-{uuid.uuid4().hex[:12]}"
+    name = f"{_next_number(spark, table):08d}-{kind}-{tag and tag + '-'}{uuid.uuid4().hex[:12]}"
+    folder = f"{table.rstrip('/')}/{VERSIONS}/{name}"
     out = df.repartition(files) if files else df
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -176,6 +179,18 @@ def append(df: DataFrame, table: str, manifest: bool = True) -> str:
     return folder
 
 
+def append_once(df: DataFrame, table: str, tag: str, cluster_by: str | None = None) -> None:
+    """Add ``df``'s rows unless an append with this ``tag`` (letters and digits) has been committed before.
+
+    A job that is stopped and runs again can so repeat its appends without adding anything twice.
+    Rows are stored in ranges of ``cluster_by``, so reads that filter on it skip most of the data.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+    if not any(f"-append-{tag}-" in folder for folder in live_folders(df.sparkSession, table)):
+        _write(df, table, "append", None, tag=tag)
+
+
 def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = True) -> list[str]:
     """Append each value of ``batch_col`` as its own batch, in ascending order, in one Spark job.
 
@@ -183,12 +198,14 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
     batch's folder then becomes its own committed append version, oldest
     batch first, so the table grows exactly as with one append per batch.
     ``batch_col`` must be a date or a text whose order is its sort order; it is not stored.
+    The batches share the schema of ``df``, which must be the table's.  Each value is appended
+    once: a run after a stop adds the batches that are missing and skips the others.
     """
     spark = df.sparkSession
     data = df.drop(batch_col)
     check_schema(spark, table, data)
     staging = f"{table.rstrip('/')}/{VERSIONS}/staging-{uuid.uuid4().hex[:12]}"
-    df.repartition(batch_col).write.partitionBy(batch_col).parquet(staging)
+    df.repartitionByRange(F.col(batch_col), F.xxhash64(*data.columns)).write.partitionBy(batch_col).parquet(staging)
     fs, _ = _fs(spark, staging)
     Path = spark._jvm.org.apache.hadoop.fs.Path
     batches = []
@@ -198,8 +215,12 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
             batches.append((name.split("=", 1)[1], d))
     folders = []
     number = _next_number(spark, table)
-    for _, d in sorted(batches):
-        folder = f"{table.rstrip('/')}/{VERSIONS}/{number:08d}-append-{uuid.uuid4().hex[:12]}"
+    done = live_folders(spark, table)
+    for value, d in sorted(batches):
+        tag = "".join(c for c in value if c.isalnum())
+        if any(f"-append-{tag}-" in folder for folder in done):
+            continue
+        folder = f"{table.rstrip('/')}/{VERSIONS}/{number:08d}-append-{tag}-{uuid.uuid4().hex[:12]}"
         fs.rename(Path(d), Path(folder))
         fs.create(Path(f"{folder}/_SUCCESS"), False).close()
         folders.append(folder)

@@ -4,23 +4,25 @@ The landing folder receives one Parquet file per events file (its lines as
 ``file_name, line_no, line``).  Lines are parsed with the same functions as
 the batch loads, so a stream and a batch load of the same files agree.
 
-Event time is ``ts``.  Events can land weeks after they happened, so the
-watermark delay used for de-duplication and counting defaults to 60 days:
-state stays bounded by event time, yet no event the feed delivers is dropped
-as late.  ``late_hourly_counts`` shows the other choice: a short watermark that
-drops late events on purpose.
+Events can land weeks after they happened, and a single wrong clock can date one
+years ahead.  No event is dropped for that: micro-batches compare their events with
+those already stored for the same event days, so the look-up is bounded by event time
+without a watermark.  ``late_hourly_counts`` shows the other choice: a short watermark
+that drops late events on purpose.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.events import split_lines, typed_events
 from lakestrata.functions.parse import as_bigint, as_day
+from lakestrata.sinks import store
 from lakestrata.streaming.common import (
     EVENT_LINE_SCHEMA,
     FEED_SCHEMA,
+    add_batch,
     file_stream,
     read_file_sink,
     read_upserts,
@@ -30,7 +32,6 @@ from lakestrata.streaming.common import (
 )
 
 EVENT_COLUMNS = ["event_id", "ts", "customer_id", "event_type", "value"]
-MAX_LATENESS = "60 days"
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -44,9 +45,25 @@ def event_stream(spark: SparkSession, landing: str, files_per_trigger: int = 200
     return parse_event_lines(file_stream(spark, landing, EVENT_LINE_SCHEMA, files_per_trigger))
 
 
-def deduplicated(events: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
-    """Each event id once (the first delivery), with de-duplication state bounded by event time."""
-    return events.withWatermark("ts", max_lateness).dropDuplicatesWithinWatermark(["event_id"])
+def _day(ts: str = "ts") -> Column:
+    return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit("none"))
+
+
+def add_new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Store the micro-batch's events that are not in ``table`` yet and return them.
+
+    Deliveries of one event share its timestamp, so only events stored for the same days are compared.
+    """
+    spark = batch.sparkSession
+    order = ["file_name", "line_no", *[c for c in EVENT_COLUMNS if c != "event_id"]]
+    first = batch.groupBy("event_id").agg(F.min(F.struct(*order)).alias("e")).select("event_id", "e.*")
+    new = first.select(*EVENT_COLUMNS, _day().alias("day"))
+    if store.table_exists(spark, table):
+        days = [r.day for r in batch.select(_day().alias("day")).distinct().collect()]
+        known = store.read(spark, table).where(F.col("day").isin(days) & (F.col("_batch") != batch_id))
+        new = new.join(known.select("event_id"), "event_id", "left_anti")
+    add_batch(new, table, batch_id, "day")
+    return store.read(spark, table).where(F.col("_batch") == batch_id).select(*EVENT_COLUMNS)
 
 
 def ingest_events(spark: SparkSession, landing: str, bronze: str, checkpoint: str, files_per_trigger: int = 200) -> DataFrame:
@@ -56,13 +73,15 @@ def ingest_events(spark: SparkSession, landing: str, bronze: str, checkpoint: st
     return read_file_sink(spark, bronze)
 
 
-def dedup_events(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_lateness: str = MAX_LATENESS, files_per_trigger: int = 200
-) -> DataFrame:
-    """Stream each distinct event id once into ``out``."""
-    ev = deduplicated(event_stream(spark, landing, files_per_trigger), max_lateness).select(*EVENT_COLUMNS)
-    run_available(to_files(ev, out, checkpoint))
-    return read_file_sink(spark, out)
+def dedup_events(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 200) -> DataFrame:
+    """Stream each distinct event id once, by its first delivery, into ``table``."""
+    events = event_stream(spark, landing, files_per_trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_new_events(batch, batch_id, table)
+
+    run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+    return store.read(spark, table).select(*EVENT_COLUMNS)
 
 
 def _hourly(events: DataFrame) -> DataFrame:
@@ -72,13 +91,20 @@ def _hourly(events: DataFrame) -> DataFrame:
     ).select(F.col("window.start").alias("window_start"), "event_type", "events", "points")
 
 
-def hourly_counts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, max_lateness: str = MAX_LATENESS, files_per_trigger: int = 200
-) -> DataFrame:
-    """Tumbling one-hour counts per event type over de-duplicated events, kept up to date per micro-batch."""
-    agg = _hourly(deduplicated(event_stream(spark, landing, files_per_trigger), max_lateness))
-    run_available(to_upserts(agg, table, checkpoint))
-    return read_upserts(spark, table, ["window_start", "event_type"])
+def hourly_counts(spark: SparkSession, landing: str, work: str, checkpoint: str, files_per_trigger: int = 200) -> DataFrame:
+    """Tumbling one-hour counts per event type over distinct events, however late they arrive.
+
+    Each micro-batch adds the counts of its new events; reading sums them per hour.
+    """
+    events = event_stream(spark, landing, files_per_trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(_hourly(add_new_events(batch, batch_id, f"{work}/events")), f"{work}/counts", batch_id)
+
+    run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+    return store.read(spark, f"{work}/counts").groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"), F.sum("points").alias("points")
+    )
 
 
 def late_hourly_counts(
@@ -90,48 +116,27 @@ def late_hourly_counts(
     return read_upserts(spark, table, ["window_start", "event_type"])
 
 
-def redeem_match_pairs(
-    spark: SparkSession,
-    events_landing: str,
-    feed_landing: str,
-    out: str,
-    checkpoint: str,
-    event_lateness: str = MAX_LATENESS,
-    feed_lateness: str = "240 days",
-    files_per_trigger: int = 200,
+def redeem_matches(
+    spark: SparkSession, events_landing: str, feed_landing: str, work: str, files_per_trigger: int = 200
 ) -> DataFrame:
-    """Stream-stream join of redeem events with feed lines of the same member and UTC day.
+    """Per redeem event the number of distinct redemptions of the same member and UTC day (0 if none).
 
-    Both sides carry watermarks and the join has an event-time range, so join
-    state is dropped once neither side can still produce a match.  The feed
-    side's event time is the redeemed day; lines land up to months after it.
+    Both streams are reduced to their distinct events and redemptions as they arrive.  Redemptions are
+    counted per member and day before the join, so a member with many of both yields no pairs.
     """
-    ev = deduplicated(event_stream(spark, events_landing, files_per_trigger), event_lateness).where(
-        (F.col("event_type") == "redeem") & F.col("customer_id").isNotNull()
-    ).select("event_id", "customer_id", "ts")
-    feed = (
-        file_stream(spark, feed_landing, FEED_SCHEMA, files_per_trigger)
-        .select(
-            as_bigint("customerid").alias("member"),
-            as_day("redeemeddate").cast("timestamp").alias("day_ts"),
-            F.trim("redemptionid").alias("rid"),
-        )
-        .where(F.col("member").isNotNull() & F.col("day_ts").isNotNull() & F.col("rid").isNotNull())
-        .withWatermark("day_ts", feed_lateness)
-    )
-    cond = (
-        (F.col("customer_id") == F.col("member"))
-        & (F.col("ts") >= F.col("day_ts"))
-        & (F.col("ts") < F.col("day_ts") + F.expr("interval 1 day"))
-    )
-    pairs = ev.join(feed, cond, "inner").select("event_id", "rid")
-    run_available(to_files(pairs, out, checkpoint))
-    return read_file_sink(spark, out)
+    events = dedup_events(spark, events_landing, f"{work}/events", f"{work}/events_checkpoint", files_per_trigger)
+    feed = file_stream(spark, feed_landing, FEED_SCHEMA, files_per_trigger).select(
+        as_bigint("customerid").alias("customer_id"), as_day("redeemeddate").alias("day"), F.trim("redemptionid").alias("rid")
+    ).dropna()
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch.distinct(), f"{work}/redemptions", batch_id)
 
-def redeem_matches(redeem_events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per redeem event: the number of distinct redemption ids matched (0 if none)."""
-    per = pairs.groupBy("event_id").agg(F.countDistinct("rid").alias("matches"))
-    return redeem_events.join(per, "event_id", "left").select(
+    run_available(feed.writeStream.option("checkpointLocation", f"{work}/feed_checkpoint").foreachBatch(add))
+    counts = store.read(spark, f"{work}/redemptions").groupBy("customer_id", "day").agg(
+        F.countDistinct("rid").alias("matches")
+    )
+    redeems = events.where((F.col("event_type") == "redeem") & F.col("customer_id").isNotNull())
+    return redeems.withColumn("day", F.to_date("ts")).join(counts, ["customer_id", "day"], "left").select(
         "event_id", "customer_id", "ts", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")
     )

@@ -8,40 +8,45 @@ from pyspark.sql import functions as F
 from lakestrata.functions.parse import MONEY, as_decimal
 from lakestrata.operators.changes import VALUE_COLUMNS, replay_changes
 from lakestrata.sinks import store
-from lakestrata.streaming.common import CHANGE_SCHEMA, FEED_SCHEMA, file_stream, read_upserts, run_available, to_upserts
+from lakestrata.streaming.common import CHANGE_SCHEMA, FEED_SCHEMA, add_batch, file_stream, run_available
 
 
 def daily_points(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 200) -> DataFrame:
     """Running totals per UTC landing day as redemption files arrive: lines, points, distinct members.
 
-    The stream keeps one state row per (landing day, member) so the distinct
-    member count stays exact; files land in order, so a one-day watermark on
-    ``landed_at`` lets finished days leave the state store.  The day totals are
-    summed from those rows when read.
+    Each micro-batch adds its totals per landing day and member; reading sums them.  So the member count
+    is exact and a file that arrives days late still counts.
     """
-    lines = file_stream(spark, landing, FEED_SCHEMA, files_per_trigger).withWatermark("landed_at", "1 day")
-    per_member = lines.groupBy(F.window("landed_at", "1 day"), F.trim("customerid").alias("member")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(as_decimal("totalpointsredeemed")).alias("points")
-    ).select(F.to_date(F.col("window.start")).alias("landing_day"), "member", "lines", "points")
-    run_available(to_upserts(per_member, table, checkpoint))
-    rows = read_upserts(spark, table, ["landing_day", "member"])
-    return rows.groupBy("landing_day").agg(
+    lines = file_stream(spark, landing, FEED_SCHEMA, files_per_trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_member = batch.groupBy(F.to_date("landed_at").alias("landing_day"), F.trim("customerid").alias("member")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(as_decimal("totalpointsredeemed")).alias("points")
+        )
+        add_batch(per_member, table, batch_id)
+
+    run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+    return store.read(spark, table).groupBy("landing_day").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("points").cast(MONEY).alias("points"),
-        F.count("member").alias("members"),
+        F.countDistinct("member").alias("members"),
     )
 
 
 KEY = "redemptionid"
 ROW_COLUMNS = [KEY, *VALUE_COLUMNS, "updated_at"]
+BUCKETS = 32
+
+
+def _bucketed(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int"))
 
 
-def _latest_rows(spark: SparkSession, log: str) -> DataFrame:
-    """Rows of each key from its newest batch in a row-version log; keys whose newest entry is a tombstone vanish."""
-    versions = store.read(spark, log)
-    newest = versions.groupBy(KEY).agg(F.max("_batch").alias("_newest"))
-    live = versions.join(newest, (versions[KEY] == newest[KEY]) & (versions["_batch"] == newest["_newest"]), "left_semi")
-    return live.where("_present").select(*ROW_COLUMNS)
+def trusted_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The bucketed trusted table as it is now: of each bucket, the rows of its latest rewrite."""
+    versions = store.read(spark, table)
+    latest = versions.groupBy("bucket").agg(F.max("_batch").alias("_batch"))
+    return versions.join(latest, ["bucket", "_batch"], "left_semi").where(F.col(KEY).isNotNull()).select(*ROW_COLUMNS)
 
 
 def change_upserts(
@@ -49,35 +54,31 @@ def change_upserts(
 ) -> DataFrame:
     """Apply the change feed to trusted redemptions as a stream; the final rows do not depend on batching.
 
-    Each micro-batch appends its changes to a change log, then rebuilds only the
-    keys it touched from the base rows and every logged change of those keys
-    (``replay_changes``), and appends the rebuilt rows (or a tombstone) to a
-    row-version log.  A replayed batch rebuilds the same rows, and changes that
-    arrive out of sequence are still applied in sequence order.
+    Redemptions and changes are stored in buckets by key.  Each micro-batch logs its changes, then
+    rewrites the buckets of the trusted table that they fall in, from those buckets' original rows and
+    logged changes.  Changes that arrive out of sequence are so still applied in sequence order, and a
+    micro-batch that is run again finds its work done.
     """
-    base_path, changes_log, rows_log = f"{work}/base", f"{work}/changes_log", f"{work}/rows_log"
-    if not store.table_exists(spark, base_path):
-        store.overwrite(base.select(*ROW_COLUMNS), base_path)
-    if not store.table_exists(spark, rows_log):
-        seed = store.read(spark, base_path).withColumns({"_batch": F.lit(-1).cast("bigint"), "_present": F.lit(True)})
-        store.append(seed, rows_log, manifest=False)
+    original, log, trusted = f"{work}/original", f"{work}/changes", f"{work}/trusted"
+    store.append_once(_bucketed(base.select(*ROW_COLUMNS)), original, "seed", "bucket")
+    seed = store.read(spark, original).withColumn("_batch", F.lit(-1).cast("bigint"))
+    store.append_once(seed, trusted, "seed", "bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col(KEY).isNotNull())
-        store.append(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), changes_log, manifest=False)
-        keys = batch.select(KEY).distinct().persist()
-        logged = store.read(spark, changes_log).join(keys, KEY, "left_semi").drop("_batch")
-        rows = store.read(spark, base_path).join(keys, KEY, "left_semi")
-        rebuilt = replay_changes(rows, logged, KEY).withColumn("_present", F.lit(True))
-        gone = keys.join(rebuilt.select(KEY), KEY, "left_anti").select(
-            KEY, *[F.lit(None).cast("string").alias(c) for c in VALUE_COLUMNS],
-            F.lit(None).cast("timestamp").alias("updated_at"), F.lit(False).alias("_present"),
+        add_batch(_bucketed(batch.where(F.col(KEY).isNotNull())), log, batch_id, "bucket")
+        logged = store.read(spark, log)
+        touched = [r.bucket for r in logged.where(F.col("_batch") == batch_id).select("bucket").distinct().collect()]
+        if not touched:
+            return
+        own = F.col("bucket").isin(touched)
+        rows = store.read(spark, original).where(own).select(*ROW_COLUMNS)
+        rebuilt = replay_changes(rows, logged.where(own).drop("bucket", "_batch"), KEY).select(*ROW_COLUMNS)
+        # a row without a key marks each rewritten bucket, so one that lost all its rows counts as rewritten
+        marks = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ROW_COLUMNS], "bucket"
         )
-        out = rebuilt.unionByName(gone).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        store.append(out.select(*ROW_COLUMNS, "_batch", "_present"), rows_log, manifest=False)
-        keys.unpersist()
+        add_batch(_bucketed(rebuilt).unionByName(marks), trusted, batch_id, "bucket")
 
     stream = file_stream(spark, changes_landing, CHANGE_SCHEMA, files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(apply)
-    run_available(writer)
-    return _latest_rows(spark, rows_log)
+    run_available(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(apply))
+    return trusted_rows(spark, trusted)

@@ -9,7 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakestrata.functions.parse import csv_field_count
 from lakestrata.layers import Lake, MergeSpec
+from lakestrata.operators.history import HistoryOrderError
 from lakestrata.plans import feed_quality as fq
 from lakestrata.plans import loads as L
 from lakestrata.sinks import store
@@ -160,3 +162,62 @@ def test_source_file_names_keep_plus_signs_and_spaces(spark):
             f.write("x|y\n1|2\n")
     df = landing.with_source_file(landing.read_delimited_with_header(spark, folder))
     assert sorted(r.filename for r in df.collect()) == ["a+b c.psv", "plain.psv"]
+
+
+def _shorter(spark, name, cut):
+    """A landing folder with the given table as it was before ``cut``, a condition on its rows."""
+    from lakestrata.session import new_work_dir
+
+    root = new_work_dir(spark, f"earlier-{name}")
+    spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").where(cut).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize("job, name, cut, gap", [
+    (L.redemption_history_load, "redemption_feed", "landed_at < '2024-03-01'", "landed_at < '2023-06-01' OR landed_at > '2023-09-01'"),
+    (L.account_history, "account_snapshots", "snapshot_date < '2024-03-01'", "snapshot_date < '2023-06-01' OR snapshot_date > '2023-09-01'"),
+])
+def test_later_history_runs(spark, job, name, cut, gap):
+    full = data_root("sf0.001")
+    lake = L.new_lake(spark, "later-runs")
+    first = job(spark, _shorter(spark, name, cut), lake).count()
+    updated = _rows(job(spark, full, lake))
+    assert 0 < first < len(updated) and updated == _rows(job(spark, full)) == _rows(job(spark, full, lake))
+    late = L.new_lake(spark, "late-batch")
+    job(spark, _shorter(spark, name, gap), late)
+    with pytest.raises(HistoryOrderError):
+        job(spark, full, late)
+
+
+def test_good_and_quarantined_lines_are_all_lines(spark):
+    root = data_root("sf0.001")
+    lake = L.new_lake(spark, "split")
+    L.event_line_quarantine(spark, root, lake)
+    both = lake.read("quarantine", "event_lines").drop("fields", "reason").unionByName(lake.read("trusted", "event_lines"))
+    assert _rows(both) == _rows(spark.read.parquet(f"{root}/event_lines.parquet"))
+    fq.date_quality_quarantine(spark, root, lake)
+    both = lake.read("quarantine", "redemption_dates").drop("reason").unionByName(lake.read("trusted", "redemption"))
+    assert _rows(both) == _rows(spark.read.parquet(f"{root}/redemption_feed.parquet").select(*both.columns))
+    assert "@" in str(spark.read.parquet(f"{root}/redemption_feed.parquet").select("emailaddress").dropna().first())
+    stored = fq.email_mask(spark, root, lake)
+    assert stored.columns == ["redemptionid", "masked", "email_hash"]
+
+
+def test_very_long_quoted_field_is_counted(spark):
+    line = '1,2,"' + "a\\\"," * 50_000 + '",4'
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(csv_field_count("line")).first()[0] == 4
+
+
+def test_long_ids_stay_apart_under_inference(spark):
+    from lakestrata.session import new_work_dir
+    from lakestrata.sources.landing import read_with_inference
+
+    path = new_work_dir(spark, "inference")
+    ids = ["12345678901234567890", "12345678901234567891"]
+    spark.createDataFrame([(i,) for i in ids], "id string").write.option("header", True).csv(path)
+    assert sorted(str(r.id) for r in read_with_inference(spark, path).collect()) == ids
