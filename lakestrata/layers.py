@@ -27,10 +27,11 @@ from lakestrata.sinks import store
 class MergeSpec:
     """How a step's result is merged into an existing table instead of replacing it."""
 
-    keys: list[str]
+    keys: list[str]  # equal in matching rows, unless ``on`` says what matches
     update_if: Column | None = None
     insert_if: Column | None = None
     delete_if: Column | None = None
+    on: Column | None = None
 
 
 class Lake:
@@ -48,11 +49,11 @@ class Lake:
         return store.table_exists(self.spark, self.path(layer, prefix))
 
     def write(self, df: DataFrame, layer: str, prefix: str, merge_spec: MergeSpec | None = None, files: int | None = None) -> str:
-        """Overwrite the table, or merge into it when ``merge_spec`` is given (a missing table counts as empty)."""
+        """Overwrite the table, or merge into it when ``merge_spec`` is given; it must exist then."""
         path = self.path(layer, prefix)
-        if merge_spec is not None and store.table_exists(self.spark, path):
+        if merge_spec is not None:
             target = store.read(self.spark, path)
-            df = merge(target, df, merge_spec.keys, merge_spec.update_if, merge_spec.insert_if, merge_spec.delete_if)
+            df = merge(target, df, merge_spec.keys, merge_spec.update_if, merge_spec.insert_if, merge_spec.delete_if, on=merge_spec.on)
         store.overwrite(df, path, files=files)
         return path
 

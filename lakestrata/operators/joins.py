@@ -1,27 +1,10 @@
-"""Join helpers: size-checked broadcast and the as-of join.
-
-Broadcasting skips a shuffle of the large side, but only a side whose size has
-been checked may be broadcast; beyond the bound the planner's shuffle join is
-used instead.
-"""
+"""The as-of join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a reference table may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows, else leave it to the planner.
-
-    The check counts at most ``limit + 1`` rows, so it stays cheap on a large input.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def asof_join(
     left: DataFrame,

@@ -1,6 +1,6 @@
 """Conditional merge of a change set into a table, as DataFrame joins.
 
-Semantics (target rows ``t``, source rows ``s``, matched on key equality):
+Semantics (target rows ``t``, source rows ``s``, matched on equal keys or by any condition ``on``):
 
 * a matched target row is removed when ``delete_if`` holds;
 * otherwise it takes every source value (NULLs included) when ``update_if``
@@ -11,8 +11,7 @@ Semantics (target rows ``t``, source rows ``s``, matched on key equality):
 
 Conditions are Column expressions over the aliased inputs, e.g.
 ``F.col("s.updated_at") > F.col("t.updated_at")``.  Plan: a left join of the
-target to the source (the source is broadcast when its size is checked small,
-so the target is not shuffled), a left-anti join of the source against the
+target to the source, which the planner broadcasts if it is small enough, a left-anti join of the source against the
 target's key columns, and a union.
 """
 
@@ -21,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.operators.joins import broadcast_if_small
 
 
 class MergeConflict(ValueError):
@@ -52,27 +50,35 @@ def merge(
     insert_if: Column | None = None,
     delete_if: Column | None = None,
     check: bool = True,
+    on: Column | None = None,
 ) -> DataFrame:
     """The target after merging ``source`` into it; columns and order are the target's.
 
     The source must hold every target column (extra columns may be used in
     conditions but are not stored).  Values are cast to the target's types.
+    ``on`` replaces the comparison of keys, for ranges, null-safe or differently named columns.
     """
     missing = [c for c in target.columns if c not in source.columns]
     if missing:
         raise ValueError(f"source lacks target columns {missing}")
     if check:
-        check_single_match(target, source, keys)
+        if on is None:
+            check_single_match(target, source, keys)
+        else:
+            numbered = target.withColumn("_row", F.monotonically_increasing_id()).alias("t")
+            if not numbered.join(source.alias("s"), on).groupBy("t._row").count().where("count > 1").isEmpty():
+                raise MergeConflict("several source rows match one target row")
+    match = _key_cond(keys) if on is None else on
     cols = target.columns
-    src = broadcast_if_small(source.withColumn("_matched", F.lit(True)))
-    joined = target.alias("t").join(src.alias("s"), _key_cond(keys), "left")
+    src = source.withColumn("_matched", F.lit(True))
+    joined = target.alias("t").join(src.alias("s"), match, "left")
     matched = F.coalesce(F.col("s._matched"), F.lit(False))
     delete = matched & F.coalesce(delete_if, F.lit(False)) if delete_if is not None else F.lit(False)
     update = matched & (F.coalesce(update_if, F.lit(False)) if update_if is not None else F.lit(True))
     kept = joined.where(~delete).select(
         *[F.when(update, F.col(f"s.{c}").cast(target.schema[c].dataType)).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
     )
-    unmatched = source.alias("s").join(target.select(*keys).alias("t"), _key_cond(keys), "left_anti")
+    unmatched = source.alias("s").join((target.select(*keys) if on is None else target).alias("t"), match, "left_anti")
     if insert_if is not None:
         unmatched = unmatched.where(F.coalesce(insert_if, F.lit(False)))
     inserts = unmatched.select(*[F.col(f"s.{c}").cast(target.schema[c].dataType).alias(c) for c in cols])

@@ -361,7 +361,13 @@ def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, lande
         )
 
     affected = groups(feed.where(F.col("landed_at") <= F.lit(landed_after))).unionByName(groups(feed)).distinct()
-    fresh = program_month_totals(feed, T.programs(spark, root)).join(affected, ["program_id", "month"], "left_semi")
+    # redemptions with any line in an affected group: only these can count in one
+    in_groups = feed.select(
+        F.trim("redemptionid").alias("key"), as_int("programid").alias("program_id"),
+        F.date_format(as_day("redeemeddate"), "yyyyMM").alias("month"),
+    ).join(affected, ["program_id", "month"], "left_semi").select("key").distinct()
+    lines = feed.join(in_groups, F.trim("redemptionid") == in_groups["key"], "left_semi")
+    fresh = program_month_totals(lines, T.programs(spark, root)).join(affected, ["program_id", "month"], "left_semi")
     emptied = affected.join(fresh, ["program_id", "month"], "left_anti")
     gold_cols = fresh.columns
     source = fresh.withColumn("op", F.lit("U")).unionByName(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakestrata.functions.parse import MONEY, as_bigint, as_day, as_decimal, as_int, clean_lower
 from lakestrata.operators.current import KEY, current_lines, redemption_key
 from lakestrata.operators.hierarchy import ancestor_pairs, resolve_roots
-from lakestrata.operators.joins import asof_join, broadcast_if_small
+from lakestrata.operators.joins import asof_join
 from lakestrata.operators.running import running_total
 from lakestrata.sources import tables as T
 
@@ -163,7 +163,7 @@ def _cents_value(points, cents_per_point):
 
 
 def _programs(spark: SparkSession, root: str) -> DataFrame:
-    return broadcast_if_small(T.programs(spark, root))
+    return T.programs(spark, root)
 
 
 def cashback_value_reconciliation(spark: SparkSession, root: str, tolerance: str = "1.00") -> DataFrame:
@@ -215,7 +215,7 @@ def catalog_points_deviation(spark: SparkSession, root: str) -> DataFrame:
     cur = current_redemptions(spark, root).select(
         "points", as_int("quantity").alias("qty"), as_bigint("rewardmatrixitemid").alias("iid")
     ).where(F.col("points").isNotNull() & F.col("qty").isNotNull())
-    cat = broadcast_if_small(T.reward_catalog(spark, root).select("item_id", "points_cost"))
+    cat = T.reward_catalog(spark, root).select("item_id", "points_cost")
     j = cur.join(cat, F.col("iid") == F.col("item_id"))
     expected = F.col("points_cost") * F.col("qty")
     return j.groupBy("item_id").agg(
@@ -237,11 +237,11 @@ def top_items_per_category(spark: SparkSession, root: str, n: int = 3) -> DataFr
     names = tree.select(F.col("node_id").alias("top_id"), F.col("node_name").alias("category"))
     node_cat = roots.join(names, "top_id").select(F.col("node_id").alias("category_node_id"), "category")
     items = T.reward_catalog(spark, root).select("item_id", "category_node_id").join(
-        broadcast_if_small(node_cat), "category_node_id"
+        node_cat, "category_node_id"
     )
     cur = current_redemptions(spark, root).select(as_bigint("rewardmatrixitemid").alias("item_id"))
     counts = cur.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("redemptions"))
-    per = counts.join(broadcast_if_small(items), "item_id").select("category", "item_id", "redemptions")
+    per = counts.join(items, "item_id").select("category", "item_id", "redemptions")
     w = Window.partitionBy("category").orderBy(F.col("redemptions").desc(), F.col("item_id").asc())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("category", "rank", "item_id", "redemptions")
@@ -255,7 +255,7 @@ def category_points_rollup(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("points").alias("points")
     )
     pairs = ancestor_pairs(tree).withColumnRenamed("node_id", "node")
-    rolled = per_node.join(broadcast_if_small(pairs), "node").groupBy("ancestor").agg(
+    rolled = per_node.join(pairs, "node").groupBy("ancestor").agg(
         F.sum("lines").alias("lines"), F.sum("points").alias("points")
     )
     return tree.select("node_id").join(rolled, F.col("node_id") == F.col("ancestor"), "left").select(
@@ -320,7 +320,7 @@ def program_month_totals(feed: DataFrame, programs: DataFrame) -> DataFrame:
         F.countDistinct("member_text").alias("members"),
         F.coalesce(F.sum("points"), F.lit(0)).cast(MONEY).alias("points"),
     )
-    j = per.join(broadcast_if_small(programs), F.col("pid") == F.col("program_id"))
+    j = per.join(programs, F.col("pid") == F.col("program_id"))
     return j.select(
         "program_id",
         "month",

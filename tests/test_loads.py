@@ -221,3 +221,22 @@ def test_long_ids_stay_apart_under_inference(spark):
     ids = ["12345678901234567890", "12345678901234567891"]
     spark.createDataFrame([(i,) for i in ids], "id string").write.option("header", True).csv(path)
     assert sorted(str(r.id) for r in read_with_inference(spark, path).collect()) == ids
+
+
+def test_member_months_count_everything_once(spark):
+    from lakestrata.plans.events import distinct_events
+    from lakestrata.plans.redemptions import current_redemptions
+    from lakestrata.plans.settlement import gold_member_month
+
+    root = data_root()
+    got = gold_member_month(spark, root)
+    total = got.agg(F.sum("redemptions"), F.sum("events"), F.count("tier"), F.count("*")).first()
+    known = current_redemptions(spark, root).where("member IS NOT NULL AND day IS NOT NULL").count()
+    events = distinct_events(spark, root).where("customer_id IS NOT NULL AND ts IS NOT NULL").count()
+    assert (total[0], total[1]) == (known, events) and 0 < total[2] < total[3]
+    assert got.select("member", "month").distinct().count() == total[3]
+
+
+def test_merge_needs_a_table(spark):
+    with pytest.raises(FileNotFoundError):
+        lake(spark, "none").write(spark.range(1), "gold", "t", MergeSpec(["id"]))

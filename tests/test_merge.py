@@ -87,3 +87,16 @@ def test_merge_plan_is_an_equi_join(spark):
     plan = merge(t, s, ["id"], update_if=upd(), check=False)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert "Python" not in plan
+
+
+def test_merge_on_any_condition(spark):
+    t = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (2, 7, "c")], "id int, program int, v string")
+    s = spark.createDataFrame([(1, None, "A"), (3, None, "N")], "id int, program int, v string")
+    null_safe = (F.col("t.id") == F.col("s.id")) & F.col("t.program").eqNullSafe(F.col("s.program"))
+    assert sorted(r.v for r in merge(t, s, [], on=null_safe).collect()) == ["A", "N", "b", "c"]
+    s = spark.createDataFrame([(1, None, "x", 4, 9)], "id int, program int, v string, low int, high int")
+    within = (F.col("t.id") == F.col("s.id")) & F.col("t.program").between(F.col("s.low"), F.col("s.high"))
+    gone = merge(t, s, [], on=within, delete_if=F.lit(True), insert_if=F.lit(False))
+    assert sorted(r.v for r in gone.collect()) == ["a", "c"]
+    with pytest.raises(MergeConflict):
+        merge(t, s.union(s), [], on=within)

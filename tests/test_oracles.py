@@ -11,6 +11,8 @@ from lakestrata.plans import feed_quality_sql as fqs
 from lakestrata.plans import loads as ld
 from lakestrata.plans import redemptions as rd
 from lakestrata.plans import redemptions_sql as rds
+from lakestrata.plans import settlement as st
+from lakestrata.plans import settlement_sql as sts
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -45,6 +47,8 @@ CASES = [
     ("category_name_normalize", rd.category_name_normalize, rds.CATEGORY_NAME_NORMALIZE_SQL),
     ("points_anomaly_flags", rd.points_anomaly_flags, rds.POINTS_ANOMALY_FLAGS_SQL),
     ("gold_program_month", rd.gold_program_month_frame, rds.GOLD_PROGRAM_MONTH_SQL),
+    ("sponsor_settlement", st.sponsor_settlement, sts.SPONSOR_SETTLEMENT_SQL),
+    ("points_liability", st.points_liability, sts.POINTS_LIABILITY_SQL),
     ("gold_program_month_incremental", ld.gold_program_month_incremental,
      rds.GOLD_PROGRAM_MONTH_SQL),
 ]
