@@ -436,13 +436,13 @@ def stratified_sample_program(
     )
     u = (F.xxhash64("key", F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(float(2**63))
     drawn = cur.withColumn("_u", u)
-    sizes = drawn.groupBy("program").agg(
+    sizes = drawn.groupBy(F.col("program").alias("_program")).agg(
         F.count(F.lit(1)).alias("stratum_size"),
         F.greatest(F.count_if(F.col("_u") < fraction), F.lit(1)).alias("sampled"),
         F.min("_u").alias("_least"),
     )
-    chosen = drawn["program"].eqNullSafe(sizes["program"]) & ((F.col("_u") < fraction) | (F.col("_u") == F.col("_least")))
+    chosen = F.col("program").eqNullSafe(F.col("_program")) & ((F.col("_u") < fraction) | (F.col("_u") == F.col("_least")))
     return drawn.join(sizes, chosen).select(
-        drawn["program"], "key", "member", "day", "points", "stratum_size",
+        "program", "key", "member", "day", "points", "stratum_size",
         (F.col("stratum_size") / F.col("sampled")).alias("weight"),
     )

@@ -240,3 +240,12 @@ def test_member_months_count_everything_once(spark):
 def test_merge_needs_a_table(spark):
     with pytest.raises(FileNotFoundError):
         lake(spark, "none").write(spark.range(1), "gold", "t", MergeSpec(["id"]))
+
+
+def test_sample_holds_every_program(spark):
+    from lakestrata.plans.redemptions import current_redemptions, stratified_sample_program
+
+    programs = current_redemptions(spark, data_root()).select(F.trim("programid")).distinct().count()
+    sample = stratified_sample_program(spark, data_root())
+    assert sample.select("program").distinct().count() == programs
+    assert sample.count() < 0.03 * current_redemptions(spark, data_root()).count()
