@@ -270,10 +270,9 @@ def change_merge_target(feed: DataFrame) -> DataFrame:
 
 
 def change_merge_source(changes: DataFrame) -> DataFrame:
-    """Latest change per redemption id (highest sequence, then time, then id), op normalised."""
-    w = Window.partitionBy("redemptionid").orderBy(
-        F.col("change_seq").desc(), F.col("changed_at").desc(), F.col("change_id").desc()
-    )
+    """Latest change per redemption id (highest sequence, then time, id and content), op normalised."""
+    order = ["change_seq", "changed_at", "change_id", *[c for c in T.CHANGE_COLUMNS if c not in ("change_seq", "changed_at", "change_id")]]
+    w = Window.partitionBy("redemptionid").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     latest = changes.where(F.col("redemptionid").isNotNull()).withColumn("_r", F.row_number().over(w)).where("_r = 1")
     return latest.select(
         "redemptionid", "totalpointsredeemed", "cashbackamount", "postingdate",

@@ -57,7 +57,9 @@ _MERGE_INPUTS = """
 WITH t AS (SELECT redemptionid, totalpointsredeemed, cashbackamount, postingdate, landed_at AS updated_at
            FROM redemption_feed WHERE redemptionid IS NOT NULL),
 s AS (SELECT redemptionid, totalpointsredeemed, cashbackamount, postingdate, changed_at AS updated_at, upper(trim(op)) AS op
-      FROM (SELECT *, row_number() OVER (PARTITION BY redemptionid ORDER BY change_seq DESC, changed_at DESC, change_id DESC) AS r
+      FROM (SELECT *, row_number() OVER (PARTITION BY redemptionid ORDER BY change_seq DESC, changed_at DESC, change_id DESC,
+              op DESC NULLS LAST, totalpointsredeemed DESC NULLS LAST, cashbackamount DESC NULLS LAST, postingdate DESC NULLS LAST,
+              reason_code DESC NULLS LAST) AS r
             FROM redemption_changes WHERE redemptionid IS NOT NULL) WHERE r = 1)
 """
 

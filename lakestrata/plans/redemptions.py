@@ -446,3 +446,31 @@ def stratified_sample_program(
         "program", "key", "member", "day", "points", "stratum_size",
         (F.col("stratum_size") / F.col("sampled")).alias("weight"),
     )
+
+
+def related_items(spark: SparkSession, root: str, top: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each reward item the ``top`` items most alike by the members who redeemed them, for recommendations.
+
+    Similarity is the share of members of either item who redeemed both.  A member's distinct
+    items are bounded by the catalog, and so are the pairs; these are summed before the shuffle.
+    """
+    lines = current_lines(T.redemption_feed(spark, root)).select(
+        as_bigint("customerid").alias("member"), as_bigint("rewardmatrixitemid").alias("item")
+    ).dropna()
+    baskets = lines.groupBy("member").agg(F.collect_set("item").alias("items"))
+    # each item is also paired with itself, which counts its members
+    one = baskets.select("items", F.explode("items").alias("a"))
+    pairs = one.select("a", F.explode(F.filter("items", lambda b: b >= F.col("a"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).checkpoint()
+    members = counts.where("a = b")
+    shared = counts.where((F.col("a") != F.col("b")) & (F.col("shared") >= min_shared))
+    both = shared.unionByName(shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+    either = (
+        both.join(members.select("a", F.col("shared").alias("of_a")), "a")
+        .join(members.select("b", F.col("shared").alias("of_b")), "b")
+        .withColumn("similarity", F.col("shared") / (F.col("of_a") + F.col("of_b") - F.col("shared")))
+    )
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b"))
+    return either.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        F.col("a").alias("item_id"), "rank", F.col("b").alias("related_item_id"), "shared", "similarity"
+    )

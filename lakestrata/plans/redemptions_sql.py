@@ -226,3 +226,15 @@ SELECT t.node_id, coalesce(sum(per.lines), 0) AS lines, CAST(coalesce(sum(per.po
 FROM category_tree t LEFT JOIN anc ON anc.ancestor = t.node_id LEFT JOIN per ON per.node = anc.node_id
 GROUP BY t.node_id
 """
+
+RELATED_ITEMS_SQL = CURRENT_CTE + """
+, mi AS (SELECT DISTINCT member, TRY_CAST(trim(rewardmatrixitemid) AS BIGINT) AS item FROM cur
+         WHERE member IS NOT NULL AND TRY_CAST(trim(rewardmatrixitemid) AS BIGINT) IS NOT NULL),
+n AS (SELECT item, count(*) AS members FROM mi GROUP BY item),
+p AS (SELECT x.item AS a, y.item AS b, count(*) AS shared FROM mi x JOIN mi y ON x.member = y.member AND x.item <> y.item
+      GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT a, b, shared, shared / (na.members + nb.members - shared) AS similarity
+      FROM p JOIN n na ON na.item = a JOIN n nb ON nb.item = b)
+SELECT a, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank, b, shared, similarity FROM s
+QUALIFY rank <= 10
+"""

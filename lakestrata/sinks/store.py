@@ -41,22 +41,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
+def list_folder(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p))
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
     """Committed versions as (number, kind, folder), oldest first."""
     out = []
-    for folder in _list(spark, f"{table.rstrip('/')}/{VERSIONS}"):
+    for folder in list_folder(spark, f"{table.rstrip('/')}/{VERSIONS}"):
         name = folder.rstrip("/").rsplit("/", 1)[-1]
         parts = name.split("-")
         if len(parts) < 3 or not parts[0].isdigit():
@@ -68,7 +73,7 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
 
 def _next_number(spark: SparkSession, table: str) -> int:
     numbers = []
-    for folder in _list(spark, f"{table.rstrip('/')}/{VERSIONS}"):
+    for folder in list_folder(spark, f"{table.rstrip('/')}/{VERSIONS}"):
         head = folder.rstrip("/").rsplit("/", 1)[-1].split("-")[0]
         if head.isdigit():
             numbers.append(int(head))
@@ -77,7 +82,7 @@ def _next_number(spark: SparkSession, table: str) -> int:
 
 def live_folders(spark: SparkSession, table: str) -> list[str]:
     """Version folders that make up the table now."""
-    versions = _versions(spark, table)
+    versions = committed_versions(spark, table)
     base = max((i for i, (_, kind, _) in enumerate(versions) if kind == "overwrite"), default=None)
     if base is None:
         return [f for _, kind, f in versions if kind == "append"]
@@ -96,20 +101,17 @@ def read(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def data_files(spark: SparkSession, folders: list[str]) -> dict[str, int]:
+    """Full path and size in bytes of every data file under ``folders``, listed by Spark without reading the files."""
+    if not folders:
+        return {}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    return {f.path: f.length for f in files.select("path", "length").collect()}
+
+
 def live_files(spark: SparkSession, table: str) -> list[str]:
     """Full paths of the data files that make up the table now."""
-    files = []
-    fs = None
-    for folder in live_folders(spark, table):
-        if fs is None:
-            fs, _ = _fs(spark, folder)
-        it = fs.listFiles(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
-        while it.hasNext():
-            f = str(it.next().getPath().toString())
-            rel = f[len(folder):]
-            if not any(part.startswith(("_", ".")) for part in rel.strip("/").split("/")):
-                files.append(f)
-    return sorted(files)
+    return sorted(data_files(spark, live_folders(spark, table)))
 
 
 def _same_schema(a: StructType, b: StructType) -> bool:
@@ -124,12 +126,16 @@ def check_schema(spark: SparkSession, table: str, df: DataFrame) -> None:
             raise SchemaMismatch(f"batch schema {df.schema.simpleString()} differs from table {have.simpleString()}")
 
 
+def new_version(spark: SparkSession, table: str, kind: str, tag: str = "") -> str:
+    """The folder to write the table's next version to; it counts once Spark has committed the write."""
+    name = f"{_next_number(spark, table):08d}-{kind}-{tag and tag + '-'}{uuid.uuid4().hex[:12]}"
+    return f"{table.rstrip('/')}/{VERSIONS}/{name}"
+
+
 def _write(
     df: DataFrame, table: str, kind: str, files: int | None, partition_by: list[str] | None = None, tag: str = ""
 ) -> str:
-    spark = df.sparkSession
-    name = f"{_next_number(spark, table):08d}-{kind}-{tag and tag + '-'}{uuid.uuid4().hex[:12]}"
-    folder = f"{table.rstrip('/')}/{VERSIONS}/{name}"
+    folder = new_version(df.sparkSession, table, kind, tag)
     out = df.repartition(files) if files else df
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -140,7 +146,10 @@ def _write(
 
 def publish_manifest(spark: SparkSession, table: str) -> str:
     """Write the list of live data files to ``<table>/_symlink_format_manifest/manifest``."""
-    files = live_files(spark, table)
+    return write_manifest(spark, table, live_files(spark, table))
+
+
+def write_manifest(spark: SparkSession, table: str, files: list[str]) -> str:
     fs, p = _fs(spark, f"{table.rstrip('/')}/{MANIFEST}/manifest")
     stream = fs.create(p, True)
     try:
@@ -209,7 +218,7 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
     fs, _ = _fs(spark, staging)
     Path = spark._jvm.org.apache.hadoop.fs.Path
     batches = []
-    for d in _list(spark, staging):
+    for d in list_folder(spark, staging):
         name = d.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith(f"{batch_col}="):
             batches.append((name.split("=", 1)[1], d))

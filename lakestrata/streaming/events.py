@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.events import split_lines, typed_events
 from lakestrata.functions.parse import as_bigint, as_day
+from lakestrata.operators.sessions import session_starts
 from lakestrata.sinks import store
 from lakestrata.streaming.common import (
     EVENT_LINE_SCHEMA,
@@ -107,6 +108,32 @@ def hourly_counts(spark: SparkSession, landing: str, work: str, checkpoint: str,
     )
 
 
+def member_sessions(
+    spark: SparkSession, landing: str, work: str, checkpoint: str, gap_seconds: int = 30 * 60, files_per_trigger: int = 200
+) -> DataFrame:
+    """Member sessions (a longer gap starts a new one) over distinct events, however late they arrive.
+
+    Each micro-batch adds the sessions that its new events form among themselves; reading joins
+    those of a member that overlap or lie within the gap, so late events extend or join sessions.
+    """
+    events = event_stream(spark, landing, files_per_trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = add_new_events(batch, batch_id, f"{work}/events").dropna(subset=["customer_id", "ts"])
+        pieces = new.groupBy("customer_id", F.session_window("ts", f"{gap_seconds} seconds")).agg(
+            F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_type") == "redeem").alias("redeems"),
+        )
+        add_batch(pieces.drop("session_window"), f"{work}/sessions", batch_id)
+
+    run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+    pieces = store.read(spark, f"{work}/sessions").withColumnRenamed("session_start", "piece_start")
+    joined = session_starts(pieces, "customer_id", "piece_start", "_batch", gap_seconds, end="session_end")
+    return joined.groupBy("customer_id", "session_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.sum("redeems").alias("redeems")
+    )
+
+
 def late_hourly_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str, watermark: str = "2 hours", files_per_trigger: int = 200
 ) -> DataFrame:

@@ -9,10 +9,13 @@ import pytest
 from lakestrata.plans import feed_quality as fq
 from lakestrata.plans import feed_quality_sql as fqs
 from lakestrata.plans import loads as ld
+from lakestrata.plans import loads_sql as lds
 from lakestrata.plans import redemptions as rd
 from lakestrata.plans import redemptions_sql as rds
 from lakestrata.plans import settlement as st
 from lakestrata.plans import settlement_sql as sts
+from lakestrata.plans import upkeep as up
+from lakestrata.plans import upkeep_sql as ups
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -51,6 +54,10 @@ CASES = [
     ("points_liability", st.points_liability, sts.POINTS_LIABILITY_SQL),
     ("gold_program_month_incremental", ld.gold_program_month_incremental,
      rds.GOLD_PROGRAM_MONTH_SQL),
+    ("related_items", rd.related_items, rds.RELATED_ITEMS_SQL),
+    ("member_contact_merge", up.member_contact_merge, ups.MEMBER_CONTACT_MERGE_SQL),
+    ("closed_account_purge", up.closed_account_purge, ups.CLOSED_ACCOUNT_PURGE_SQL),
+    ("merge_bucketed_rewrite", up.merge_bucketed_rewrite, lds.REDEMPTION_CHANGE_MERGE_SQL),
 ]
 
 
