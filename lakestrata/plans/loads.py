@@ -117,7 +117,9 @@ def trusted_current_redemptions(spark: SparkSession, root: str, lake: Lake | Non
     """
     lake = lake or new_lake(spark, "trusted_current_redemptions")
     path = lake.path("trusted", "redemption_current")
-    store.overwrite(typed_current_lines(T.redemption_feed(spark, root)), path, partition_by=["redeemed_month"])
+    # rebalancing gathers each month's lines in few files and splits months that are too large for one task
+    lines = typed_current_lines(T.redemption_feed(spark, root)).hint("rebalance", "redeemed_month")
+    store.overwrite(lines, path, partition_by=["redeemed_month"])
     # Spark reads folder names that are all digits as numbers
     return store.read(spark, path).withColumn("redeemed_month", F.col("redeemed_month").cast("string"))
 

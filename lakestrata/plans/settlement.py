@@ -61,10 +61,9 @@ def points_liability(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.col("until").alias("month"), F.lit(-1).alias("n"), (-F.coalesce("s.points_balance", F.lit(0))).alias("points")),
     )).alias("m")).select("program_id", "m.*").where("month IS NOT NULL")
     per_month = moves.groupBy("program_id", "month").agg(F.sum("n").alias("n"), F.sum(F.col("points").cast("decimal(28,0)")).alias("points"))
-    span = state.agg(F.min("month").alias("a"), F.max("month").alias("b"))
-    months = span.where("a IS NOT NULL").select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
-    programs = T.programs(spark, root).select("program_id", "currency", "cents_per_point")
-    grid = programs.crossJoin(months)  # both are short lists
+    first, last = (F.lit(m).cast("date") for m in state.agg(F.min("month"), F.max("month")).first())
+    months = F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+    grid = T.programs(spark, root).select("program_id", "currency", "cents_per_point", months.alias("month"))
     so_far = Window.partitionBy("program_id").orderBy("month")
     points = F.coalesce(F.sum("points").over(so_far), F.lit(0)).cast("decimal(28,0)")
     totals = grid.join(per_month, ["program_id", "month"], "left").select(
