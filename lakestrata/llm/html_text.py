@@ -37,6 +37,15 @@ INLINE = frozenset(
 )
 #: Blocks of text rather than containers.
 TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr".split())
+#: Elements that end, without an end tag, where the named one begins.
+ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr", "td", "th", "caption")),
+}
+#: Elements around a new list item that do not keep the item before it open; for parts of tables only a table does.
+LOOSE = frozenset(("div", "address", "p"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Words in a class or id that mark an element as something else than main text.
 UNLIKELY = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -77,6 +86,21 @@ def _unlikely(attributes: str) -> bool:
     )
 
 
+def _ended(node: Node, name: str) -> Node | None:
+    """The outermost of the open elements that end, without an end tag, where an element ``name`` begins."""
+    out = None
+    if node.name == "p" or node.name == name and name in TEXTUAL and name != "blockquote" or {node.name, name} <= HEADINGS:
+        out = node
+    box: Node | None = node
+    while name in ENDS and box is not None:
+        if box.name in ENDS[name]:
+            out = box
+        elif box.name == "table" or name in ("li", "dt", "dd") and box.name not in LOOSE:
+            break
+        box = box.parent
+    return out
+
+
 def blocks(html: str) -> list[tuple[Node, str, int]]:
     """The page's blocks of text in order: container, text and number of characters in links."""
     root = node = Node("", None)
@@ -112,7 +136,7 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
                 line.append(" ")
             continue
         close_block()
-        if name in VOID:
+        if name in VOID and name != "hr":
             continue
         if tag[2]:
             opened: Node | None = node
@@ -123,8 +147,12 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
                     skipped = None
                 node, links = opened.parent, 0
             continue
-        if node.name == "p" or node.name == name and name in TEXTUAL and name != "blockquote":
-            node = node.parent or root  # these end where the next block begins
+        if (ended := _ended(node, name)) is not None:
+            if skipped is not None and skipped.within(ended):
+                skipped = None
+            node = ended.parent or root
+        if name == "hr":
+            continue
         node = Node(name, node)
         if skipped is None and (name in ASIDE or name not in ("body", "html") and name not in CONTENT and _unlikely(tag[4])):
             skipped = node

@@ -204,6 +204,17 @@ def test_main_text(spark):
     assert got[2].text == got[3].text == "" and got[4].text == "One, two.\nThree, four." and got[5].text == "deep"
 
 
+@pytest.mark.parametrize("page", [
+    '<div><p class="notice">Note<p>First, one.<p>Second, two.</div>',
+    '<div><p class="notice">Note<hr>First, one.<p>Second, two.</div>',
+    '<ul><li class="ad"><p>Note<li>First, one.<li>Second, two.</ul>',
+    '<dl><dt class="ad">Note<dd>First, one.<dd>Second, two.</dl>',
+    '<table><tr class="ad"><td>Note<tr><td>First, one.<td>Second, two.</table>',
+])
+def test_text_after_an_aside_without_end_tag_stays(page):
+    assert html_text.main_text(page) == "First, one.\nSecond, two."
+
+
 def test_licenses(spark):
     rows = [
         (1, "Released under the MIT License. Apache License, Version 2.0; under the mit-license"),
