@@ -7,8 +7,10 @@ The container with the most points is kept, with those of its siblings that look
 part of the same text.
 
 Elements that never hold main text (scripts, forms, navigation, headers, footers,
-asides) and those whose class or id says so (adverts, notices, comments, sidebars)
-take no part.
+asides) take no part.  Those whose class or id speaks of something else (adverts,
+notices, comments, sidebars) give nothing to the text around them.  As layout wrappers
+have such names too, they may still hold the main text: if they have an article or main
+element, or far more text than the rest of the page.
 """
 
 from __future__ import annotations
@@ -52,6 +54,10 @@ UNLIKELY = frozenset(
     "disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that make a name tell what an element has or lacks, not what it is: ``has-sidebar``.
+STATES = frozenset(("has", "no", "with", "without"))
+#: What the points of text count for if the names around it speak against it.
+DOUBTED = 0.1
 
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
@@ -63,12 +69,18 @@ _SPLIT = re.compile(r"[^a-z]+")
 
 
 class Node:
-    """An element, with the points of the text below it."""
+    """An element, with the points of the text below it.
 
-    __slots__ = ("name", "parent", "points", "length", "linked")
+    ``apart``: the text inside is no part of the text around.  ``doubted``: the element is apart or stands
+    in one that is, with no article or main element in between.
+    """
+
+    __slots__ = ("name", "parent", "apart", "doubted", "points", "length", "linked")
 
-    def __init__(self, name: str, parent: Node | None) -> None:
+    def __init__(self, name: str, parent: Node | None, unlikely: bool = False) -> None:
         self.name, self.parent = name, parent
+        self.apart = unlikely and name not in CONTENT
+        self.doubted = self.apart or parent is not None and parent.doubted and (unlikely or name not in CONTENT)
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def within(self, other: Node) -> bool:
@@ -77,12 +89,18 @@ class Node:
             node = node.parent
         return node is other
 
+    def part_of(self, other: Node) -> bool:
+        node: Node | None = self
+        while node is not None and node is not other:
+            node = None if node.apart else node.parent
+        return node is other
+
 
 def _unlikely(attributes: str) -> bool:
     return any(
-        word in UNLIKELY
+        not UNLIKELY.isdisjoint(words) and STATES.isdisjoint(words)
         for groups in _NAMES.findall(attributes)
-        for word in _SPLIT.split("".join(groups).lower())
+        for words in map(_SPLIT.split, "".join(groups).lower().split())
     )
 
 
@@ -101,8 +119,11 @@ def _ended(node: Node, name: str) -> Node | None:
     return out
 
 
-def blocks(html: str) -> list[tuple[Node, str, int]]:
-    """The page's blocks of text in order: container, text and number of characters in links."""
+def blocks(html: str, names: bool = True) -> list[tuple[Node, str, int]]:
+    """The page's blocks of text in order: container, text and number of characters in links.
+
+    Without ``names``, no element is unlikely.
+    """
     root = node = Node("", None)
     skipped: Node | None = None  # the outermost element that takes no part
     out: list[tuple[Node, str, int]] = []
@@ -153,8 +174,8 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
             node = ended.parent or root
         if name == "hr":
             continue
-        node = Node(name, node)
-        if skipped is None and (name in ASIDE or name not in ("body", "html") and name not in CONTENT and _unlikely(tag[4])):
+        node = Node(name, node, names and skipped is None and name not in ("body", "html") and _unlikely(tag[4]))
+        if skipped is None and name in ASIDE:
             skipped = node
     add(html[last:])
     close_block()
@@ -164,11 +185,24 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if there is none."""
     found = blocks(html or "")
+    kept, doubted = _main_blocks(found)
+    if doubted and 2 * _unlinked(kept) < _unlinked(found):
+        # nearly all text has unlikely names around it, in pieces: they tell nothing on this page
+        kept, _ = _main_blocks(blocks(html or "", names=False))
+    return "\n".join(text for _, text, _ in kept)
+
+
+def _unlinked(found: list[tuple[Node, str, int]]) -> int:
+    return sum(max(0, len(text) - linked) for _, text, linked in found)
+
+
+def _main_blocks(found: list[tuple[Node, str, int]]) -> tuple[list[tuple[Node, str, int]], bool]:
+    """The blocks of the main text, and whether the names around them speak against it."""
     scored: dict[Node, None] = {}
     for node, text, linked in found:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
         box: Node | None = node
-        while box is not None and box.name in TEXTUAL:
+        while box is not None and box.name in TEXTUAL and not box.apart:
             box = box.parent
         share = 1.0
         while box is not None:
@@ -177,24 +211,24 @@ def main_text(html: str | None) -> str:
             box.linked += linked
             scored[box] = None
             share /= 2
-            box = box.parent
+            box = None if box.apart else box.parent
     if not scored:
-        return ""
+        return [], False
     density = lambda n: n.linked / max(1, n.length)
-    best = max(scored, key=lambda n: n.points * (1 - density(n)))
+    best = max(scored, key=lambda n: n.points * (1 - density(n)) * (DOUBTED if n.doubted else 1))
     if best.points <= 0:
-        return ""
+        return [], False
     kept = [best] + [
         n for n in scored
-        if n is not best and n.parent is best.parent and best.name not in CONTENT
+        if n is not best and n.parent is best.parent and best.name not in CONTENT and not n.apart
         and n.points >= max(2, best.points / 5) and density(n) < 0.3
     ]
-    beside = best.parent if best.name not in CONTENT else None
-    return "\n".join(
-        text for node, text, linked in found
-        if any(node.within(n) for n in kept)
-        or beside is not None and node.name in TEXTUAL and node.parent is beside and linked < len(text) / 4
-    )
+    beside = best.parent if best.name not in CONTENT and not best.apart else None
+    return [
+        (node, text, linked) for node, text, linked in found
+        if any(node.part_of(n) for n in kept)
+        or beside is not None and node.name in TEXTUAL and not node.apart and node.parent is beside and linked < len(text) / 4
+    ], best.doubted
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text", n_chars: str = "n_chars") -> DataFrame:

@@ -215,6 +215,26 @@ def test_text_after_an_aside_without_end_tag_stays(page):
     assert html_text.main_text(page) == "First, one.\nSecond, two."
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">More, more, more.</div></div><p>Imprint</p>',
+    '<div class="related-wrap"><article>{}<div class="ad">Buy, buy.</div></article></div><div>Imprint, address, telephone.</div>',
+    '<div class="site has-sidebar">{}<div class="share">Send this, please.</div></div><div>Imprint</div>',
+    '<div id="page" class="no-sidebar">{}</div>',
+    '<div class="layout-sidebar"><div>{}</div><div class="sidebar">More, more.</div></div><div>Imprint</div>',
+    '<div class="post">{}</div><div id="comments"><p>Great, thanks, all.</p><p>Indeed, yes, it is, truly.</p><p>So, so, so.</p></div>',
+    '<article>{}</article><div class="related"><article>Other, story, here, too.</article></div>',
+])
+def test_layout_names_do_not_hide_the_text(page):
+    text = ["The river, wide and slow, " * 5 + "ends.", "A stone, a light, and " * 5 + "more."]
+    assert html_text.main_text(page.format("".join(f"<p>{t}</p>" for t in text))) == "\n".join(text)
+
+
+def test_text_in_pieces_with_unlikely_names_stays():
+    pieces = [f"Part {i}, wide and slow, of the river." for i in range(9)]
+    page = "<div>" + "".join(f'<div class="text-widget"><div><p>{t}</p></div></div>' for t in pieces) + "</div>"
+    assert html_text.main_text(page) == "\n".join(pieces)
+
+
 def test_licenses(spark):
     rows = [
         (1, "Released under the MIT License. Apache License, Version 2.0; under the mit-license"),
