@@ -4,7 +4,8 @@ Rules allow or block a host with all its subdomains, from a path on; the longest
 fitting rule decides.  A URL that no rule fits shares the fate of its aliases: URLs
 joined by redirects, canonical links or differing only in what does not select
 another page are one connected component.  If a rule blocks one of them, the others
-are blocked too, unless a rule explicitly allows one.
+are blocked too, unless a rule explicitly allows one.  Aliases count whether or not they
+are pages of the table themselves.
 
 Everything runs as DataFrame operations.
 """
@@ -98,13 +99,15 @@ def judge(
     """
     value = F.coalesce(F.col(url), F.lit(""))
     own = pages.select(value.alias("url")).distinct()
-    own = own.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ruled = match_rules(own, rules)
-    real = own.where(F.contains("url", F.lit("://"))).select("url")
-    known_by = real.select("url", normal_form(F.col("url")).alias("name")).unionByName(
-        edges.join(real, "url", "left_semi").select("url", normal_form(F.col("target")).alias("name"))
+    real = F.contains("url", F.lit("://"))
+    edges = edges.select("url", "target").distinct().join(own.where(real), "url", "left_semi").checkpoint()
+    every = own.unionByName(edges.select(F.col("target").alias("url"))).distinct()
+    every = every.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    ruled = match_rules(every, rules)
+    known_by = every.where(real).select("url", normal_form(F.col("url")).alias("name")).unionByName(
+        edges.select("url", normal_form(F.col("target")).alias("name"))
     )
-    groups = min_label_components(known_by, own.select("url"), node="url", ident="name")
+    groups = min_label_components(known_by, every.select("url"), node="url", ident="name")
     ruled = ruled.checkpoint()
     fate = (
         groups.join(ruled, "url")
@@ -113,7 +116,7 @@ def judge(
     )
     shared = F.when(F.col("_blocked") & ~F.col("_allowed"), "block").otherwise("allow")
     verdicts = (
-        own.join(groups, "url").join(ruled, "url", "left").join(fate, "group_id", "left")
+        every.join(groups, "url").join(ruled, "url", "left").join(fate, "group_id", "left")
         .select("url", "host", "path", "rule", F.coalesce("verdict", shared).alias("verdict"))
     )
     return pages.select(F.col(page_id), value.alias("url")).join(verdicts, "url").select(

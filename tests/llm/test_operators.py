@@ -372,6 +372,21 @@ def test_url_verdicts(spark):
     ]
 
 
+def url_fates(spark, rows):
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_filter.RULES, "verdict string, rule string")
+    return [r.verdict for r in sorted(url_filter.judge(pages, rules, url_filter.links(pages)).collect())]
+
+
+def test_url_verdicts_from_targets_outside_the_table(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    assert url_fates(spark, [
+        ("http://a.org/1", link("http://x.net/es/7")), ("http://a.org/2", link("http://b.org/2")),
+        ("http://a.org/3", link("http://c.org/")), ("http://c.org", '<meta http-equiv="refresh" content="0; url=http://x.net/fr/">'),
+        ("http://x.net/es/9", link("http://d.com/9")), ("http://a.org/4", link("http://d.com/9")), ("http://a.org/5", None),
+    ]) == ["block", "allow", "block", "block", "block", "allow", "allow"]
+
+
 def test_empty_tables(spark, nothing):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     rules = spark.createDataFrame(url_filter.RULES, "verdict string, rule string")
