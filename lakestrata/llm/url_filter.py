@@ -29,6 +29,8 @@ RULES = [
 
 CANONICAL = r"(?i)<link\s[^>]*?rel\s*=\s*[\"']?canonical[\"']?[^>]*>"
 REFRESH = r"(?i)<meta\s[^>]*?http-equiv\s*=\s*[\"']?refresh[\"']?[^>]*>"
+BASE = r"(?i)<base\s[^>]*>"
+HREF = r"(?i)\shref\s*=\s*[\"']?\s*([^\"'\s>]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -50,14 +52,44 @@ def normal_form(url: Column) -> Column:
     )
 
 
-def links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Redirect and canonical-link edges that pages declare, as (``url``, ``target``); absolute targets only."""
-    canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"(?i)url\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    return (
-        pages.select(F.col(url).alias("url"), F.explode(F.array(canonical, refresh)).alias("target"))
-        .where("url IS NOT NULL AND contains(target, '://')")
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that a link ``target`` means on a page at ``base``; null if it leads to no host."""
+    target = F.regexp_replace(target, "(?i)&(amp|#0*38|#x0*26);", "&")
+    scheme, site = F.regexp_extract(base, "^([^:/?#]+:)//", 1), F.regexp_extract(base, "^([^:/?#]+://[^/?#]*)", 1)
+    folder = F.regexp_extract(url_path(base), "^(.*/)", 1)
+    full = (
+        F.when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, url_path(base), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^([^#]*)", 1), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    # "." and ".." in the path: a last one leaves the folder, so an empty part follows it
+    parts = F.split(F.regexp_replace(F.regexp_replace(url_path(full), "^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == ".", done)
+        .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(part)))
+    ))
+    plain = F.concat(
+        F.regexp_extract(full, "^([^:/?#]+://[^/?#]*)", 1), F.lit("/"), F.array_join(walked, "/"),
+        F.regexp_extract(full, "^[^?#]*(.*)$", 1),
     )
+    return F.when(full.rlike("^[^:/?#]+://[^/?#]"), F.when(url_path(full).rlike(r"/\.\.?(/|$)"), plain).otherwise(full))
+
+
+def links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Redirect and canonical-link edges that pages declare, as (``url``, ``target``) with absolute targets."""
+    canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1)
+    refresh = F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"(?i)[;,\s\"']url\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+    base = F.regexp_extract(F.regexp_extract(html, BASE, 0), HREF, 1)
+    declared = pages.select(
+        F.col(url).alias("url"), F.explode(F.array(canonical, refresh)).alias("target"), base.alias("base")
+    ).where("url IS NOT NULL AND target != ''")
+    start = F.when(F.col("base") == "", F.col("url")).otherwise(F.coalesce(resolved(F.col("base"), F.col("url")), "url"))
+    declared = declared.select("url", "target", start.alias("base"))
+    return declared.select("url", resolved(F.col("target"), F.col("base")).alias("target")).where("target IS NOT NULL")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -387,6 +387,29 @@ def test_url_verdicts_from_targets_outside_the_table(spark):
     ]) == ["block", "allow", "block", "block", "block", "allow", "allow"]
 
 
+def test_link_targets_are_resolved(spark):
+    from urllib.parse import urljoin
+
+    targets = [
+        "/en/page", "//x.net/es/7", "page?a=1&amp;b=2", "?q=1", "#top", "./a/../b/.", "../../../c", "..", "http://x.net/es/1", "/go?to=http://x.net/",
+    ]
+    bases = ["https://a.org", "https://a.org/one/two/three?x=/y#z", "http://a.org/one/"]
+    head = '<link rel="canonical" href="{0}"><meta http-equiv="refresh" content="0; URL={0}">'.format
+    rows = [(b + f"?{n}" * ("?" not in b), head(t), t) for b in bases for n, t in enumerate(targets)]
+    rows += [("http://a.org/1", '<base href="/es/">' + head("7"), "/es/7"), ("http://a.org/1", head("http://a.org/fr/../es/7"), "/es/7"), ("http://a.org/1", head("mailto:me"), None), ("http://a.org/1", head(""), None)]
+    found = url_filter.links(spark.createDataFrame(rows, "url string, html string, target string")).collect()
+    want = [(u, urljoin(u, t.replace("&amp;", "&"))) for u, _, t in rows if t for _ in range(2)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_url_verdicts_from_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    assert url_fates(spark, [
+        ("http://a.org/1", link("//x.net/es/7")), ("http://a.org/2", link("/1")), ("http://a.org/3", link("4?a=1&amp;b=2")),
+        ("http://a.org/4?a=1&b=2", link("http://x.net/fr/")), ("http://a.org/5", link("/6")),
+    ]) == ["block", "block", "block", "block", "allow"]
+
+
 def test_empty_tables(spark, nothing):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     rules = spark.createDataFrame(url_filter.RULES, "verdict string, rule string")
