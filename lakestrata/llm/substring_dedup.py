@@ -130,9 +130,12 @@ def anchor_rows(docs: DataFrame, doc_id: str, text: str, length: int, gram: int)
             doc = batch.column(doc_id).to_numpy(zero_copy_only=False)[number]
             lo, hi = lo - begins[number], hi - begins[number]
             order = np.lexsort((lo, doc, around, hashes))
-            again = np.zeros(len(order), bool)
-            again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
-            kept = ~again
+            alike = (hashes[order[1:]] == hashes[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
+            # a repeated row has its anchors at the same places; they are no repeats and count once
+            copied = np.append(False, alike & (doc[order[1:]] == doc[order[:-1]]) & (lo[order[1:]] == lo[order[:-1]]))[: len(order)]
+            again, kept = np.zeros(len(order), bool), np.zeros(len(order), bool)
+            again[order] = np.append(False, alike)[: len(order)] & ~copied
+            kept[order] = ~again[order] & ~copied
             runs = np.flatnonzero(again)
             new = np.ones(len(runs), bool)
             new[1:] = (number[runs[1:]] != number[runs[:-1]]) | (lo[runs[1:]] != hi[runs[:-1]] + 1)

@@ -178,6 +178,14 @@ def test_repeated_passages(spark, seed):
     assert got == want and any(w[1] for w in want.values())
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    texts = corpus(4, 60)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = substring_dedup.remove_repeats(docs.union(docs).coalesce(1)).collect()
+    want = brute_force_cut(texts, 100)
+    assert sorted(map(tuple, rows)) == sorted((i, *w) for i, w in want.items() for _ in range(2))
+
+
 def test_repeated_passages_over_hashing_steps(monkeypatch):
     import numpy as np
 
