@@ -132,14 +132,18 @@ def near_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS
+) -> DataFrame:
     """One document of each group, the one with the smallest id, with the columns it had.
 
-    Rows that repeat this id are reduced to one.
+    A row number keeps repeated and missing ids apart; documents without id stay only in groups where none has one.
     """
-    groups = stored(near_groups(docs, doc_id, text, **options), "near-groups")
-    kept = unused(docs, "kept_id")
-    first = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-    repeated = not first.groupBy(doc_id).count().where("count > 1").isEmpty()
-    out = docs.join(first.select(F.col(doc_id).alias(kept)), docs[doc_id].eqNullSafe(F.col(kept)), "left_semi")
-    return out.dropDuplicates([doc_id]) if repeated else out
+    row = unused(docs, "near_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-documents")
+    own = rows.select(F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col(row).alias("row")).alias("first"), text)
+    prints = stored(with_fingerprints(own, text, shingle, drop=(text,)), "simhash-prints")
+    nodes = prints.groupBy("fingerprint").agg(F.min("first").alias("first")).withColumnRenamed("fingerprint", "node")
+    groups = min_label_components(links(nodes.select(F.col("node").alias("fingerprint")), radius), nodes).join(nodes, "node")
+    kept = groups.groupBy("group_id").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(stored(kept, "near-kept"), row, "left_semi").select(*docs.columns)

@@ -357,6 +357,13 @@ def test_one_document_of_each_near_group_stays(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(first) and kept.columns == docs.columns
 
 
+def test_documents_without_id_are_kept_apart(spark):
+    texts = ["a river runs wide and slow", "stones lie in the light", "under the hill is a loan"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (5, texts[2]), (None, texts[2]), (5, "one more, quite unlike")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[4], rows[6]} and kept.count() == 4
+
+
 def test_url_verdicts(spark):
     rows = [
         (1, "http://a.example.com/en/1", None), (2, "http://www.example.com/en/1", None), (3, "HTTP://X.NET/es/", None),
