@@ -22,6 +22,7 @@ folder name starts with an underscore.  The store assumes one writer per table.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,8 +208,9 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
     batch's folder then becomes its own committed append version, oldest
     batch first, so the table grows exactly as with one append per batch.
     ``batch_col`` must be a date or a text whose order is its sort order; it is not stored.
-    The batches share the schema of ``df``, which must be the table's.  Each value is appended
-    once: a run after a stop adds the batches that are missing and skips the others.
+    The batches share the schema of ``df``, which must be the table's.  Each batch is appended
+    once, known by its value and its rows: a run after a stop adds the batches that are missing
+    and skips the others, while other rows that arrive later for the same value are added.
     """
     spark = df.sparkSession
     data = df.drop(batch_col)
@@ -222,11 +224,16 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
         name = d.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith(f"{batch_col}="):
             batches.append((name.split("=", 1)[1], d))
+    written = spark.read.schema(df.withColumn(batch_col, F.col(batch_col).cast("string")).schema).parquet(staging)
+    content = F.sum(F.xxhash64(*data.columns).cast("decimal(20,0)"))
+    marks = written.groupBy(batch_col).agg(F.hex(F.xxhash64(F.count(F.lit(1)), content)).alias("mark"))
+    marks = {r[0]: r["mark"] for r in marks.collect()}
     folders = []
     number = _next_number(spark, table)
     done = live_folders(spark, table)
     for value, d in sorted(batches):
-        tag = "".join(c for c in value if c.isalnum())
+        mark = marks[None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)]
+        tag = "".join(c for c in value if c.isalnum()) + f"x{mark}"
         if any(f"-append-{tag}-" in folder for folder in done):
             continue
         folder = f"{table.rstrip('/')}/{VERSIONS}/{number:08d}-append-{tag}-{uuid.uuid4().hex[:12]}"

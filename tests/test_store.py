@@ -72,6 +72,14 @@ def test_append_batches_in_order(spark):
     assert sorted(r.id for r in store.read(spark, path).collect()) == [1, 2, 3, 4]
 
 
+def test_append_batches_adds_late_rows_once(spark):
+    path = fresh(spark)
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, day string").withColumn("day", F.to_date("day"))
+    first, late = rows((1, "2024-01-01"), (2, "2024-01-02"), (3, None)), rows((4, "2024-01-01"), (5, "2024-01-03"))
+    assert [len(store.append_batches(df, path, "day")) for df in (first, late, first, late)] == [3, 2, 0, 0]
+    assert sorted(r.id for r in store.read(spark, path).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_partitioned_table_prunes_and_lists_nested_files(spark):
     path = fresh(spark)
     df = spark.range(40).withColumn("m", (F.col("id") % 4).cast("string"))
