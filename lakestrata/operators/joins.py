@@ -1,7 +1,10 @@
-"""The as-of join."""
+"""The as-of join, and look-ups that stay parallel when many rows share a key."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,3 +36,26 @@ def asof_join(
     w = Window.partitionBy(row_id).orderBy(*order)
     picked = joined.withColumn("_asof_rank", F.row_number().over(w)).where("_asof_rank = 1").drop("_asof_rank")
     return picked.select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in right.columns if c not in left.columns])
+
+
+#: A key is frequent if it holds more than this part of all rows; so there are fewer than its inverse.
+FREQUENT = 1 / 1000
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: list[str], held: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row per key; null where it has none.
+
+    ``held`` is a column of ``table``: how many ``rows`` there are with the key.  Rows with a frequent key
+    stay where they are and meet it by broadcast, which is small at any size of the data because few keys can be
+    frequent.  The others are joined by a shuffle in which no key is large.  Null keys equal each other.  Both sides are
+    read more than once, so they should be stored.
+    """
+    own = table.toDF(*[f"_of_{c}" for c in table.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in on])
+    total = table.agg(F.sum(held)).first()[0] or 0
+    frequent = F.col(f"_of_{held}") > float(total) * FREQUENT
+    met = rows.join(F.broadcast(own.where(frequent)), same, "left")
+    found = F.col(f"_of_{held}").isNotNull()
+    others = met.where(~found).select(*rows.columns).join(own.where(~frequent), same, "left")
+    new = [F.col(f"_of_{c}").alias(c) for c in table.columns if c not in on and c != held]
+    return met.where(found).unionByName(others).select(*rows.columns, *new)
