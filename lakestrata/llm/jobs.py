@@ -1,4 +1,4 @@
-"""Ready-made jobs over the landing tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made jobs over the landing tables ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``.
 
 Each is a function of the session and the folder that holds the tables.
 """
@@ -19,7 +19,12 @@ from lakestrata.llm import (
     simhash,
     substring_dedup,
     url_filter,
+    vector_codes,
+    warc,
 )
+from lakestrata.llm.common import stored
+from lakestrata.operators.joins import look_up
+from lakestrata.session import new_work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +105,24 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near-duplicates."""
     return simhash.near_groups(_table(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The short code of every usable embedding, its error, and the error of all embeddings with its label."""
+    coded, books = vector_codes.compress(_table(spark, root, "embeddings"))
+    coded = stored(coded, "embedding-codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("held"))
+    return look_up(coded, labels, ["label"], "held").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def page_captures(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to an archive, as the index of what was read back from it lists them."""
+    archive = new_work_dir(spark, "page-archive")
+    warc.write_archive(_table(spark, root, "pages"), archive)
+    index = warc.capture_index(warc.read_archive(spark, archive))
+    return index.select(
+        warc.page_of(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).cast("long").alias("refers_to"), "url_key", "intact",
+    )
