@@ -12,10 +12,12 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import lowered
+from lakestrata.llm.common import discard, lowered, stored
 from lakestrata.operators.components import min_label_components
 
 #: (verdict, host and path): the policy of the ready-made job.
@@ -52,44 +54,63 @@ def normal_form(url: Column) -> Column:
     )
 
 
-def resolved(target: Column, base: Column) -> Column:
-    """The absolute URL that a link ``target`` means on a page at ``base``; null if it leads to no host."""
-    target = F.regexp_replace(target, "(?i)&(amp|#0*38|#x0*26);", "&")
-    scheme, site = F.regexp_extract(base, "^([^:/?#]+:)//", 1), F.regexp_extract(base, "^([^:/?#]+://[^/?#]*)", 1)
-    folder = F.regexp_extract(url_path(base), "^(.*/)", 1)
-    full = (
-        F.when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), target)
-        .when(target.startswith("//"), F.concat(scheme, target))
-        .when(target.startswith("/"), F.concat(site, target))
-        .when(target.startswith("?"), F.concat(site, url_path(base), target))
-        .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^([^#]*)", 1), target))
-        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
-    )
-    # "." and ".." in the path: a last one leaves the folder, so an empty part follows it
-    parts = F.split(F.regexp_replace(F.regexp_replace(url_path(full), "^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
-    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_dots(url: Column) -> Column:
+    """The URL with ``.`` and ``..`` in its path followed; a last one leaves the folder, so an empty part follows it."""
+    path = F.regexp_replace(F.regexp_replace(url_path(url), "^/", ""), r"(^|/)(\.\.?)$", "$1$2/")
+    walked = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: (
         F.when(part == ".", done)
         .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
         .otherwise(F.concat(done, F.array(part)))
     ))
-    plain = F.concat(
-        F.regexp_extract(full, "^([^:/?#]+://[^/?#]*)", 1), F.lit("/"), F.array_join(walked, "/"),
-        F.regexp_extract(full, "^[^?#]*(.*)$", 1),
+    return F.concat(
+        F.regexp_extract(url, "^([^:/?#]+://[^/?#]*)", 1), F.lit("/"), F.array_join(walked, "/"),
+        F.regexp_extract(url, "^[^?#]*(.*)$", 1),
     )
-    return F.when(full.rlike("^[^:/?#]+://[^/?#]"), F.when(url_path(full).rlike(r"/\.\.?(/|$)"), plain).otherwise(full))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that a link ``target`` means on a page at ``base``; null if it leads to no host."""
+
+    def joined(target: Column, base: Column) -> Column:
+        site, path = F.regexp_extract(base, "^([^:/?#]+://[^/?#]*)", 1), url_path(base)
+        return (
+            F.when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, "^([^:/?#]+:)//", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^([^#]*)", 1), target))
+            .otherwise(F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path, "^(.*/)", 1), F.lit("")), F.lit("/")), target))
+        )
+
+    def checked(full: Column) -> Column:
+        dotted = url_path(full).rlike(r"/\.\.?(/|$)")
+        return F.when(full.rlike("^[^:/?#]+://[^/?#]"), F.when(dotted, _without_dots(full)).otherwise(full))
+
+    plain = F.regexp_replace(target, "(?i)&(amp|#0*38|#x0*26);", "&")
+    return _bind(base, lambda b: _bind(_bind(plain, lambda t: joined(t, b)), checked))
 
 
 def links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Redirect and canonical-link edges that pages declare, as (``url``, ``target``) with absolute targets."""
+    """Redirect and canonical-link edges that pages declare, as (``url``, ``target``) with absolute targets.
+
+    The declared links are written first, so pages are searched once and only links are resolved.
+    """
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1)
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"(?i)[;,\s\"']url\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
     base = F.regexp_extract(F.regexp_extract(html, BASE, 0), HREF, 1)
     declared = pages.select(
         F.col(url).alias("url"), F.explode(F.array(canonical, refresh)).alias("target"), base.alias("base")
-    ).where("url IS NOT NULL AND target != ''")
+    )
+    declared = stored(declared.where("url IS NOT NULL AND target != ''"), "declared-links")
     start = F.when(F.col("base") == "", F.col("url")).otherwise(F.coalesce(resolved(F.col("base"), F.col("url")), "url"))
-    declared = declared.select("url", "target", start.alias("base"))
-    return declared.select("url", resolved(F.col("target"), F.col("base")).alias("target")).where("target IS NOT NULL")
+    found = stored(declared.select("url", resolved(F.col("target"), start).alias("target")), "page-links")
+    discard(declared)
+    return found.where("target IS NOT NULL")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
