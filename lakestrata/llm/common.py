@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from weakref import WeakKeyDictionary
 
@@ -102,6 +103,17 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def with_row_ids(df: DataFrame, row: str, name: str) -> DataFrame:
+    """``df`` with a ``row`` that is unique and the same each time it is read: its file and its place there.
+
+    A plain Parquet table is used where it lies.  Anything else is written first, under ``name``.
+    """
+    plan = df._jdf.queryExecution().analyzed().toString()
+    table = df if re.fullmatch(r"Relation \[.*\] parquet\s*", plan) else stored(df, name)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return table.withColumn(row, place)
+
+
 def lowered(text) -> F.Column:
     """A-Z to lower case, all other letters as they are; null counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)

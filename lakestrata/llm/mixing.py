@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from lakestrata.llm.common import append_columns, stored, text_bytes, unused
+from lakestrata.llm.common import append_columns, stored, text_bytes, unused, with_row_ids
 from lakestrata.operators.running import running_total
 
 WEIGHTS = (1, 2, 3)
@@ -102,25 +102,27 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 def schedule(
     docs: DataFrame,
-    doc_id: str = "doc_id",
+    row: str = "row",
+    order: tuple[str, ...] = ("doc_id", "size"),
     weights: tuple[int, ...] = WEIGHTS,
     most_repeats: int = MOST_REPEATS,
     block_words: int = BLOCK_WORDS,
     seed: int = 17,
 ) -> tuple[DataFrame, DataFrame]:
-    """The mix, and the targets it follows, from documents with ``doc_id``, ``source`` and ``size``.
+    """The mix, and the targets it follows, from documents with a unique ``row``, ``source`` and ``size``.
 
-    The mix has one row per piece of a document: ``slot``, ``doc_id``, ``round`` (0 for the first time
-    the document is used), ``first_word`` and ``n_words``.  Documents without words take no part.  The
-    same rows give the same mix.  An empty table gives an empty mix.
+    The mix has one row per piece of a document: ``slot``, ``row``, ``round`` (0 for the first time
+    the document is used), ``first_word`` and ``n_words``.  Documents are shuffled by a hash of the columns in
+    ``order``, so the same ones give the same mix.  Those without words take no part.  An empty table gives an empty mix.
     """
     targets = source_targets(docs, weights, most_repeats)
     plan = slots(targets, block_words)
-    rows = docs.select(F.col(doc_id).alias("_id"), "source", "size").where("size > 0")
+    rows = docs.where("size > 0").select(
+        F.col(row).alias("_row"), F.xxhash64(*order, F.lit(seed)).alias("_order"), "source", "size"
+    )
     rows = rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    rows = rows.select("_id", "size", "source_no", "source_size", F.round("target").cast("long").alias("target"))
-    rows = rows.withColumn("_order", F.xxhash64("_id", F.lit(seed)))
-    rows = running_total(rows, "source_no", ["_order", "_id", "size"], "size", "upto")
+    rows = rows.select("_row", "_order", "size", "source_no", "source_size", F.round("target").cast("long").alias("target"))
+    rows = running_total(rows, "source_no", ["_order", "_row"], "size", "upto")
 
     n_blocks = plan.where("block = 0").select("source_no", "n_blocks")
     edge = lambda block: F.when(block >= F.col("n_blocks"), F.col("target")).otherwise(
@@ -141,38 +143,48 @@ def schedule(
         .where("from < to")
     )
     mix = pieces.join(plan.drop("n_blocks"), ["source_no", "block"]).select(
-        "slot", F.col("_id").alias(doc_id), "round",
+        "slot", F.col("_row").alias(row), "round",
         (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"),
     )
     return mix, targets
 
 
 def words_taken(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """One row per document: id, ``size``, ``source_size``, its source's ``target`` and the words ``taken`` from it.
+    """One row per document: id, ``size``, ``source_size``, its source's ``target``, the words ``taken`` from it and ``first_slot``.
 
-    Null and empty texts have size 0 and give nothing; documents without a source form one of their own.
+    ``first_slot`` is where the mix first uses the document; null if it never does.  Null and empty texts have size 0
+    and give nothing; documents without a source form one of their own.  Repeated rows and rows without id
+    each count for themselves.
     """
-    read = docs.select(F.col(doc_id), F.col(source).alias("source"), F.col(text))
-    sizes = stored(with_sizes(read, text, drop=(text,)), "mix-sizes")
-    mix, targets = schedule(sizes, doc_id, **options)
-    taken = mix.groupBy(doc_id).agg(F.sum("n_words").alias("taken"))
+    read = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sizes = with_row_ids(stored(with_sizes(read, drop=("text",)), "mix-sizes"), "row", "mix-sizes")
+    mix, targets = schedule(sizes, **options)
+    taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     per_source = targets.withColumnRenamed("source", "_source")
     return (
         sizes.join(per_source, F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, doc_id, "left")
-        .select(doc_id, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .join(taken, "row", "left")
+        .select(
+            F.col("doc_id").alias(doc_id), "size", "source_size", "target",
+            F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot",
+        )
     )
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The documents of the mix with the columns they had, once for each time the mix uses them.
+    """The documents of the mix with the columns they had, once for each time the mix uses them, in the order of its slots.
 
     Documents stay whole: where a source's last round ends inside a document, it is used if at least half
-    of its words are taken.  A row number keeps repeated rows and ids apart.  Documents without words are
-    not used.
+    of its words are taken.  Repeated rows and ids are kept apart.  Documents without words are not used.  The mix is
+    drawn up from sizes alone; texts move once to their slots and once into order.
     """
-    row, size, taken = (unused(docs, n) for n in ("mix_row", "mix_size", "mix_taken"))
-    rows = stored(with_sizes(docs.withColumn(row, F.monotonically_increasing_id()), text, size), "mix-documents")
-    mix, _ = schedule(rows.select(row, F.col(source).alias("source"), F.col(size).alias("size")), row, **options)
-    used = mix.groupBy(row, "round").agg(F.sum("n_words").alias(taken)).select(row, taken)
-    return rows.join(used, row).where(F.col(taken) * 2 >= F.col(size)).select(*docs.columns)
+    row, slot = unused(docs, "mix_row"), unused(docs, "mix_slot")
+    rows = with_row_ids(docs, row, "mix-documents")
+    read = rows.select(F.col(row).alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sizes = stored(with_sizes(read, drop=("text",)), "mix-sizes")
+    mix, _ = schedule(sizes, **options)
+    used = mix.groupBy("row", "round").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
+    used = used.join(sizes.select("row", "size"), "row").where("taken * 2 >= size")
+    used = stored(used.select(F.col("row").alias(row), F.col("slot").alias(slot)), "mix-used")
+    placed = rows.join(used.hint("merge"), row)
+    return placed.repartitionByRange(slot).sortWithinPartitions(slot).select(*docs.columns)

@@ -1,6 +1,6 @@
 """Uniform random sharding with exact shard sizes.
 
-How many rows go from each input partition to each shard is drawn first, from
+How many rows go from each input file to each shard is drawn first, from
 the multivariate hypergeometric distribution: the counts are those of a uniform
 shuffle, and every shard's total is exact.  Each partition then permutes its own
 rows to fill its counts, the rows are exchanged, and each shard is permuted again.
@@ -18,21 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField
 
-from lakestrata.llm.common import append_columns, stored, unused
+from lakestrata.llm.common import append_columns, unused, with_row_ids
 
 SHARDS = 40
-#: Spark numbers rows by partition in the upper bits and by place in the lower 33.
-PLACE_BITS = 33
+#: Draws up to this number are made one by one.
+FEW = 12
 
 
-def _hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """Good ones among ``n`` drawn; beyond a thousand million, where the draw is as good as normal, by its moments."""
-    if max(good, bad) < 10**9:
-        return int(rng.hypergeometric(good, bad, n))
-    total = good + bad
-    mean = n * (good / total)
-    spread = (mean * (bad / total) * ((total - n) / (total - 1))) ** 0.5
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, n - bad), min(n, good)))
+def drawn(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` items drawn at random from ``good`` and ``bad`` ones are good, exactly, whatever the numbers.
+
+    A coin decides for each item whether it is among the n.  That gives nearly n; as many as are too many are
+    drawn from those in, or as many as are missing from those left out, in the same way.  All sets of n stay equally likely.
+    """
+    if 2 * n > good + bad:
+        return good - drawn(rng, good, bad, good + bad - n)
+    if n <= FEW:
+        found = 0
+        for k in range(n):
+            found += int(rng.integers(good + bad - k)) < good - found
+        return found
+    share = n / (good + bad)
+    of_good, of_bad = int(rng.binomial(good, share)), int(rng.binomial(bad, share))
+    extra = of_good + of_bad - n
+    if extra > 0:
+        return of_good - drawn(rng, of_good, of_bad, extra)
+    return of_good + drawn(rng, good - of_good, bad - of_bad, -extra)
 
 
 def _split(seats: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
@@ -40,7 +51,7 @@ def _split(seats: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
     out, left = np.zeros_like(seats), int(seats.sum())
     for k, s in enumerate(map(int, seats)):
         left -= s
-        out[k] = _hypergeometric(rng, s, left, n) if n else 0
+        out[k] = drawn(rng, s, left, n)
         n -= int(out[k])
     return out
 
@@ -82,12 +93,11 @@ def permuted(values: np.ndarray, size: int, seed: int) -> np.ndarray:
 def assign_shards(
     rows: DataFrame, row: str, shards: int = SHARDS, seed: int = 29, shard: str = "shard", slot: str = "slot"
 ) -> DataFrame:
-    """Add ``shard`` and ``slot`` to a stored table whose ``row`` is Spark's increasing row number.
+    """Add ``shard`` and ``slot`` to a table whose ``row`` tells each row's file and place there; the files are the partitions.
 
     Shard sizes differ by one row at most; the slots of a shard run from 0 without gaps.
     """
-    part = F.shiftright(row, PLACE_BITS)
-    held = sorted(tuple(r) for r in rows.groupBy(part).count().collect())  # one line per partition
+    held = sorted(tuple(r) for r in rows.groupBy(f"{row}.file").count().collect())  # one line per file
     parts = {p: i for i, (p, _) in enumerate(held)}
     ends = np.cumsum([n for _, n in held], dtype=np.int64)
     total = int(ends[-1]) if held else 0
@@ -95,7 +105,7 @@ def assign_shards(
 
     def places(p: int) -> tuple[np.ndarray, np.ndarray]:
         counts, earlier = matrix_row(ends, sizes, parts[p], seed)
-        order = np.random.default_rng([seed, 3, p]).permutation(int(counts.sum()))
+        order = np.random.default_rng([seed, 3, parts[p]]).permutation(int(counts.sum()))
         to = np.repeat(np.arange(shards), counts)
         nth = np.arange(len(to)) - np.repeat(np.cumsum(counts) - counts, counts) + earlier[to]
         at = np.empty(len(to), np.int64)
@@ -107,12 +117,11 @@ def assign_shards(
         shard_of[order], slot_of[order] = to, at
         return shard_of, slot_of
 
-    latest: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # the batches of a task mostly come from one partition
+    latest: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # the batches of a task mostly come from one file
 
     def place(batch: pa.RecordBatch) -> list[pa.Array]:
-        number = batch.column(row).to_numpy()
-        from_part, index = number >> PLACE_BITS, number & ((1 << PLACE_BITS) - 1)
-        to, at = np.empty(len(number), np.int32), np.empty(len(number), np.int64)
+        from_part, index = (batch.column(row).field(k).to_numpy() for k in (0, 1))
+        to, at = np.empty(len(index), np.int32), np.empty(len(index), np.int64)
         for p in np.unique(from_part):
             own = from_part == p
             if p not in latest:
@@ -135,6 +144,5 @@ def shuffle_into_shards(
     others.  With fewer rows than shards some shards stay empty.  A column named like a result is replaced.
     """
     row = unused(docs, "row")
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "shard-rows")
-    placed = assign_shards(rows, row, shards, seed, shard, slot)
+    placed = assign_shards(with_row_ids(docs, row, "shard-rows"), row, shards, seed, shard, slot)
     return placed.repartitionByRange(shard, slot).sortWithinPartitions(shard, slot)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from lakestrata.llm.common import append_columns, stored, text_bytes, tokens, unused
+from lakestrata.llm.common import append_columns, discard, stored, text_bytes, tokens, unused, with_row_ids
 from lakestrata.operators.components import min_label_components
 
 SHINGLE = 3
@@ -137,13 +137,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group, the one with the smallest id, with the columns it had.
 
-    A row number keeps repeated and missing ids apart; documents without id stay only in groups where none has one.
+    Repeated and missing ids are kept apart; documents without id stay only in groups where none has one.
+    Groups are found without the texts, which move once, to the decision on their row.
     """
     row = unused(docs, "near_row")
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-documents")
+    rows = with_row_ids(docs, row, "near-documents")
     own = rows.select(F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.col(row).alias("row")).alias("first"), text)
     prints = stored(with_fingerprints(own, text, shingle, drop=(text,)), "simhash-prints")
     nodes = prints.groupBy("fingerprint").agg(F.min("first").alias("first")).withColumnRenamed("fingerprint", "node")
     groups = min_label_components(links(nodes.select(F.col("node").alias("fingerprint")), radius), nodes).join(nodes, "node")
     kept = groups.groupBy("group_id").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
-    return rows.join(stored(kept, "near-kept"), row, "left_semi").select(*docs.columns)
+    kept = stored(kept, "near-kept")
+    discard(prints)
+    return rows.join(kept.hint("merge"), row, "left_semi").select(*docs.columns)

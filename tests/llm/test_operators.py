@@ -153,6 +153,25 @@ def test_mixed_documents_stay_whole(docs, texts):
     assert {(r.doc_id, r.text) for r in mixed.collect()} <= set(texts)
 
 
+def test_repeated_rows_and_missing_ids_count_in_the_mix(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d e f g", "x"), (None, None, "x"), (2, "h i", None)]
+    taken = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=2).collect()
+    assert [r.taken for r in sorted(taken, key=str) if r.doc_id == 1][0] <= 9
+    of_x = [r for r in taken if r.doc_id != 2]
+    assert len(taken) == 5 and of_x[0].source_size == 10
+    assert sum(r.taken for r in of_x) == pytest.approx(of_x[0].target, abs=1)
+    assert all((r.first_slot is None) == (r.taken == 0) for r in taken)
+
+
+def test_mix_follows_its_slots(spark):
+    rows = [(i, "w " * 10, f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.source for r in mixing.mixed_documents(docs, block_words=10).collect()]
+    assert len(order) == 600
+    for start in range(0, 540, 60):  # the sources' weights hold in every stretch, not only in the whole
+        assert abs(order[start : start + 60].count("s2") - 30) <= 4
+
+
 def brute_force_cut(texts: list[tuple[int, str | None]], length: int) -> dict[int, tuple]:
     seen, out = set(), {}
     for i, t in sorted(texts):
@@ -296,6 +315,27 @@ def test_shuffle_is_uniform():
     assert sorted(sharding.permuted(np.arange(1000), 1000, 3)) == list(range(1000))
 
 
+@pytest.mark.parametrize("good,bad,n", [(40, 60, 50), (3, 900, 100), (5000, 2000, 3000)])
+def test_draws_by_coins_are_as_spread_as_direct_ones(good, bad, n):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    own = np.array([sharding.drawn(rng, good, bad, n) for _ in range(6000)])
+    direct = rng.hypergeometric(good, bad, n, 6000)
+    steps = np.arange(max(own.max(), direct.max()) + 1)
+    shares = [np.searchsorted(np.sort(x), steps, side="right") / 6000 for x in (own, direct)]
+    assert np.abs(shares[0] - shares[1]).max() < 0.035  # Kolmogorov-Smirnov, far beyond the 0.1% level
+
+
+def test_draws_from_very_many_rows():
+    import numpy as np
+
+    rng, good, bad, n = np.random.default_rng(8), 4 * 10**12, 6 * 10**12, 10**12
+    own = np.array([sharding.drawn(rng, good, bad, n) for _ in range(2000)], float)
+    spread = (n * 0.4 * 0.6 * (1 - n / (good + bad))) ** 0.5
+    assert abs(own.mean() - n * 0.4) < spread / 8 and own.std() == pytest.approx(spread, rel=0.08)
+
+
 def test_fingerprints(texts):
     for _, t in texts:
         own = fold(t).encode().split()
@@ -417,6 +457,12 @@ def test_link_targets_are_resolved(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_plan_of_a_resolved_link_stays_small(spark):
+    start = url_filter.resolved(F.col("base"), F.col("url"))
+    links = spark.createDataFrame([], "url string, base string, target string").select(url_filter.resolved(F.col("target"), start))
+    assert len(links._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_url_verdicts_from_relative_links(spark):
     link = '<link rel="canonical" href="{}">'.format
     assert url_fates(spark, [
