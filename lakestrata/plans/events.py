@@ -7,6 +7,7 @@ line by (file_name, line_no).
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +84,55 @@ def redeem_events(spark: SparkSession, root: str) -> DataFrame:
     return distinct_events(spark, root).where(
         (F.col("event_type") == "redeem") & F.col("customer_id").isNotNull()
     ).select("event_id", "customer_id", "ts")
+
+
+#: How Spark names the type of a JSON value, and what the report calls it.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+
+def property_drift(events: DataFrame) -> DataFrame:
+    """Per month every top-level property of the events' JSON ``props``, whatever its name, with its types and use.
+
+    Events without a time, or whose props are no JSON object or name a property twice, are left out.  ``is_new`` marks a property's
+    first month with a type.
+    """
+    objects = events.where("ts IS NOT NULL").select("ts", F.try_parse_json("props").alias("props"))
+    objects = objects.where(F.schema_of_variant("props").startswith("OBJECT"))
+    found = objects.lateralJoin(events.sparkSession.tvf.variant_explode(F.col("props").outer()))
+    names = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)  # numbers have several names
+    use = found.groupBy(
+        F.date_format("ts", "yyyyMM").alias("month"), F.col("key").alias("property"),
+        F.coalesce(F.element_at(names, kind), F.lit("number")).alias("type"),
+    ).agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    months = Window.partitionBy("property", "type").orderBy("month")
+    return use.withColumn("is_new", F.row_number().over(months) == 1)
+
+
+def event_property_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How the JSON properties of events change from month to month, to notice senders that change their format."""
+    return property_drift(distinct_events(spark, root))
+
+
+def frequent_paths(histories: DataFrame, share: float = 0.05, longest: int = 100) -> DataFrame:
+    """Paths of event types that at least ``share`` of the ``histories`` (column ``types``, in order) contain.
+
+    Other events may lie between the steps.  Paths grow step by step from frequent ones, so only those are counted.
+    ``longest`` ends the search; no path of more steps is found.
+    """
+    histories = histories.select(F.transform("types", lambda t: F.array(t)).alias("sequence"))
+    total = histories.count()
+    search = PrefixSpan(minSupport=share, maxPatternLength=longest, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(histories)
+    steps = F.flatten("sequence")
+    return found.where(F.col("freq") >= total * share).select(
+        F.array_join(steps, " > ").alias("path"), F.size(steps).alias("steps"), F.col("freq").alias("members"),
+        (F.col("freq") / total).alias("share"),
+    )
+
+
+def frequent_event_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of events that many members share, such as searching, viewing and then redeeming."""
+    events = distinct_events(spark, root).dropna(subset=["customer_id", "ts", "event_type"])
+    ordered = F.array_sort(F.collect_list(F.struct("ts", "event_id", "event_type")))
+    return frequent_paths(events.groupBy("customer_id").agg(ordered.alias("e")).select(F.col("e.event_type").alias("types")))

@@ -15,6 +15,9 @@ from lakestrata.operators.current import KEY, current_lines, redemption_key
 from lakestrata.operators.hierarchy import ancestor_pairs, resolve_roots
 from lakestrata.operators.joins import asof_join
 from lakestrata.operators.running import running_total
+from lakestrata.operators.skyline import skyline
+from lakestrata.session import new_work_dir
+from lakestrata.sinks import clustered, store
 from lakestrata.sources import tables as T
 
 
@@ -474,3 +477,28 @@ def related_items(spark: SparkSession, root: str, top: int = 10, min_shared: int
     return either.withColumn("rank", rank).where(F.col("rank") <= top).select(
         F.col("a").alias("item_id"), "rank", F.col("b").alias("related_item_id"), "shared", "similarity"
     )
+
+
+def reward_skyline(spark: SparkSession, root: str) -> DataFrame:
+    """Rewards that no other beats on price, popularity and delivery time together, as a short list for promotion.
+
+    Items equal in all three stay together.  Delivery is the average time from redemption to posting.
+    """
+    items = T.reward_catalog(spark, root).select("item_id", "points_cost")
+    lines = current_redemptions(spark, root).select(
+        as_bigint("rewardmatrixitemid").alias("item_id"), F.date_diff(as_day("postingdate"), F.col("day")).alias("days")
+    )
+    used = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("redemptions"), F.avg("days").alias("delivery_days"))
+    rated = items.join(used, "item_id").where("delivery_days IS NOT NULL")
+    return skyline(rated, low=["points_cost", "delivery_days"], high=["redemptions"])
+
+
+def redemption_clustered_layout(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current redemptions stored so that a member's, and a day's, are each in a small part of the files.
+
+    Returns the stored rows with the file that holds them.
+    """
+    table = table or f"{new_work_dir(spark, 'clustered-redemptions')}/redemption"
+    rows = current_redemptions(spark, root).select("key", "member", "day", "totalpointsredeemed")
+    clustered.overwrite(rows, table, ["member", "day"])
+    return store.read(spark, table).select("*", F.col("_metadata.file_name").alias("data_file"))

@@ -238,3 +238,14 @@ s AS (SELECT a, b, shared, shared / (na.members + nb.members - shared) AS simila
 SELECT a, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank, b, shared, similarity FROM s
 QUALIFY rank <= 10
 """
+
+REWARD_SKYLINE_SQL = CURRENT_CTE + f"""
+, item AS (
+  SELECT item_id, points_cost, count(*) AS redemptions, avg({DAY.format(c='postingdate')} - day) AS delivery_days
+  FROM cur JOIN reward_catalog ON item_id = TRY_CAST(trim(rewardmatrixitemid) AS BIGINT)
+  GROUP BY item_id, points_cost HAVING delivery_days IS NOT NULL
+)
+SELECT * FROM item a WHERE NOT EXISTS (
+  FROM item b WHERE b.points_cost <= a.points_cost AND b.delivery_days <= a.delivery_days AND b.redemptions >= a.redemptions
+   AND (b.points_cost < a.points_cost OR b.delivery_days < a.delivery_days OR b.redemptions > a.redemptions))
+"""
