@@ -214,15 +214,17 @@ def redemption_history_load(spark: SparkSession, root: str, lake: Lake | None =
 def _bring_up_to_date(lake: Lake, table: str, rows: DataFrame, key: str, batch_col: str, columns: list[str]) -> None:
     """Seed a history table, or apply all batches later than those it holds in one pass.
 
-    A batch that is not later than the latest applied one, and was not applied, raises ``HistoryOrderError``.
+    Batches that were applied before may be given again, but only as they were: a batch that is not later than the
+    latest applied one and holds other numbers of lines per key raises ``HistoryOrderError``.
     """
     if not lake.exists("history", table):
         lake.write(H.history_of_batches(rows, key, batch_col).select(*columns), "history", table)
         return
     held = lake.read("history", table)
     applied = F.lit(held.agg(F.max("valid_from")).first()[0])
-    known = held.select(F.col(key), F.col("valid_from").alias(batch_col))
-    late = rows.where(F.col(batch_col) <= applied).join(known, [key, batch_col], "left_anti").select(batch_col).first()
+    known = held.groupBy(F.col(key), F.col("valid_from").alias(batch_col)).count()
+    given = rows.where(F.col(batch_col) <= applied).groupBy(key, batch_col).count()
+    late = given.join(known, [key, batch_col, "count"], "left_anti").select(batch_col).first()
     if late:
         raise H.HistoryOrderError(f"batch time {late[0]} is not later than the latest applied one")
     pending = rows.where(F.col(batch_col) > applied)

@@ -22,7 +22,6 @@ folder name starts with an underscore.  The store assumes one writer per table.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,40 +206,35 @@ def append_batches(df: DataFrame, table: str, batch_col: str, manifest: bool = T
     The rows are written once, split by batch into a staging folder; each
     batch's folder then becomes its own committed append version, oldest
     batch first, so the table grows exactly as with one append per batch.
-    ``batch_col`` must be a date or a text whose order is its sort order; it is not stored.
-    The batches share the schema of ``df``, which must be the table's.  Each batch is appended
-    once, known by its value and its rows: a run after a stop adds the batches that are missing
-    and skips the others, while other rows that arrive later for the same value are added.
+    ``batch_col`` must be a date or a text whose letters and digits tell batches apart and sort them; it is not stored.
+    The batches share the schema of ``df``, which must be the table's.  Rows that an earlier run has
+    appended for the same batch are not added again, each as often as it stands there.  So a run after a stop adds what is
+    missing, and a batch that is given again with further rows adds only those.
     """
     spark = df.sparkSession
     data = df.drop(batch_col)
     check_schema(spark, table, data)
+    tag = F.coalesce(F.regexp_replace(F.col(batch_col).cast("string"), "[^A-Za-z0-9]", ""), F.lit("none"))
+    rows = df.withColumn("_tag", tag).drop(batch_col)
+    earlier = [f for f in live_folders(spark, table) if "-append-" in f]
+    if earlier:
+        of_folder = F.regexp_extract("_metadata.file_path", "-append-([A-Za-z0-9]*)-", 1)
+        known = spark.read.schema(data.schema).parquet(*earlier).withColumn("_tag", of_folder)
+        rows = rows.exceptAll(known)
     staging = f"{table.rstrip('/')}/{VERSIONS}/staging-{uuid.uuid4().hex[:12]}"
-    df.repartitionByRange(F.col(batch_col), F.xxhash64(*data.columns)).write.partitionBy(batch_col).parquet(staging)
+    rows.repartitionByRange("_tag", F.xxhash64(*data.columns)).write.partitionBy("_tag").parquet(staging)
     fs, _ = _fs(spark, staging)
     Path = spark._jvm.org.apache.hadoop.fs.Path
-    batches = []
-    for d in list_folder(spark, staging):
-        name = d.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(f"{batch_col}="):
-            batches.append((name.split("=", 1)[1], d))
-    written = spark.read.schema(df.withColumn(batch_col, F.col(batch_col).cast("string")).schema).parquet(staging)
-    content = F.sum(F.xxhash64(*data.columns).cast("decimal(20,0)"))
-    marks = written.groupBy(batch_col).agg(F.hex(F.xxhash64(F.count(F.lit(1)), content)).alias("mark"))
-    marks = {r[0]: r["mark"] for r in marks.collect()}
     folders = []
     number = _next_number(spark, table)
-    done = live_folders(spark, table)
-    for value, d in sorted(batches):
-        mark = marks[None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)]
-        tag = "".join(c for c in value if c.isalnum()) + f"x{mark}"
-        if any(f"-append-{tag}-" in folder for folder in done):
-            continue
-        folder = f"{table.rstrip('/')}/{VERSIONS}/{number:08d}-append-{tag}-{uuid.uuid4().hex[:12]}"
-        fs.rename(Path(d), Path(folder))
-        fs.create(Path(f"{folder}/_SUCCESS"), False).close()
-        folders.append(folder)
-        number += 1
+    for written in list_folder(spark, staging):  # in order of the batches
+        name = written.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("_tag="):
+            folder = f"{table.rstrip('/')}/{VERSIONS}/{number:08d}-append-{name.removeprefix('_tag=')}-{uuid.uuid4().hex[:12]}"
+            fs.rename(Path(written), Path(folder))
+            fs.create(Path(f"{folder}/_SUCCESS"), False).close()
+            folders.append(folder)
+            number += 1
     if manifest:
         publish_manifest(spark, table)
     return folders

@@ -193,6 +193,18 @@ def test_later_history_runs(spark, job, name, cut, gap):
         job(spark, full, late)
 
 
+def test_further_line_for_an_applied_batch_is_rejected(spark):
+    """A redemption that history holds gets another line under a landing time already applied."""
+    lake, folder = L.new_lake(spark, "further-line"), L.new_lake(spark, "further-line-feed").path("raw", "")
+    one = T.redemption_feed(spark, data_root("sf0.001")).where("redemptionid IS NOT NULL").limit(1).checkpoint()
+    one.write.parquet(f"{folder}/a/redemption_feed.parquet")
+    one.union(one.withColumn("quantity", F.lit("77"))).write.parquet(f"{folder}/b/redemption_feed.parquet")
+    assert L.redemption_history_load(spark, f"{folder}/a", lake).count() == 1
+    with pytest.raises(HistoryOrderError):
+        L.redemption_history_load(spark, f"{folder}/b", lake)
+    assert lake.read("history", "redemption").count() == 1
+
+
 def test_good_and_quarantined_lines_are_all_lines(spark):
     root = data_root("sf0.001")
     lake = L.new_lake(spark, "split")

@@ -80,6 +80,14 @@ def test_append_batches_adds_late_rows_once(spark):
     assert sorted(r.id for r in store.read(spark, path).collect()) == [1, 2, 3, 4, 5]
 
 
+def test_batch_given_again_with_further_rows_adds_only_those(spark):
+    path = fresh(spark)
+    rows = lambda *r: spark.createDataFrame([(i, "2024-01-01") for i in r], "id bigint, day string")
+    for given in ((1, 2, 2), (1, 2, 2, 3), (2, 2, 2), (1, 2, 2, 2, 3)):
+        store.append_batches(rows(*given), path, "day")
+    assert sorted(r.id for r in store.read(spark, path).collect()) == [1, 2, 2, 2, 3]
+
+
 def test_partitioned_table_prunes_and_lists_nested_files(spark):
     path = fresh(spark)
     df = spark.range(40).withColumn("m", (F.col("id") % 4).cast("string"))
