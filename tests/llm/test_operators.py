@@ -108,6 +108,29 @@ def test_exact_duplicates(docs, texts, capacity):
     }
 
 
+def test_texts_with_equal_hashes_are_told_apart(docs, texts, monkeypatch):
+    """With a hash of seven values only, documents still find their own text's entry."""
+    monkeypatch.setattr(exact_dedup, "_hash", lambda text: F.shiftleft(F.length(text).cast("long") % 7, 58))
+    rows = exact_dedup.mark_duplicates(docs, capacity=3).collect()
+    last: dict[str, int] = {}
+    for i, t in texts:
+        last[t or ""] = max(i, last.get(t or "", -1))
+    assert {r.doc_id: r.keep_id for r in rows} == {i: last[t or ""] for i, t in texts} and len(rows) == len(texts)
+
+
+def test_documents_are_found_through_the_directory(docs, texts, monkeypatch):
+    """A directory that lacks a bucket hides that bucket's documents."""
+    whole = exact_dedup.build_index
+
+    def without_one(*args):
+        index, buckets = whole(*args)
+        first = buckets.orderBy("depth", "prefix").first()
+        return index, buckets.where(~((F.col("depth") == first.depth) & (F.col("prefix") == first.prefix)))
+
+    monkeypatch.setattr(exact_dedup, "build_index", without_one)
+    assert 0 < exact_dedup.mark_duplicates(docs, capacity=20).count() < len(texts)
+
+
 def test_directory_splits_until_buckets_fit(spark):
     hashes = spark.range(1000).select(F.xxhash64("id").alias("hash"))
     buckets = [tuple(r) for r in exact_dedup.directory(hashes, capacity=50).collect()]
@@ -262,6 +285,38 @@ def test_text_in_pieces_with_unlikely_names_stays():
     assert html_text.main_text(page) == "\n".join(pieces)
 
 
+ARTICLE = "<p>The river, wide and slow, runs by the town.</p><p>A stone, a light, and a boat.</p>"
+ARTICLE_TEXT = "The river, wide and slow, runs by the town.\nA stone, a light, and a boat."
+
+
+@pytest.mark.parametrize("page,text", [
+    # what readers wrote, though it is an article element or longer than the article
+    ("<article>{}<article class='comment'><p>Nice, very nice, truly.</p></article></article>", "{}"),
+    ("<article>{}</article><div class='discussion'>" + "<p>No, yes, no, well, I doubt it, all.</p>" * 9 + "</div>", "{}"),
+    ("<article>{}</article><section id='comments'><article>" + "<p>No, yes, no, well, all.</p>" * 9 + "</article></section>", "{}"),
+    # an advert within a line, also one that is never closed
+    ("<article><p>One <span class='advert'>Buy <span>now</span>!</span> two.</p>{}</article>", "One two.\n{}"),
+    ("<article><p>One <span class='ad'>Buy now!</p>{}</article>", "One\n{}"),
+    # names that describe the text
+    ("<article><h1 class='post-header'>A head</h1>{}<p class='market share'>It rose.</p></article>", "A head\n{}\nIt rose."),
+    ("<article>{}<p class='notice'>Read our terms.</p><p class='ad-text'>Buy.</p></article>", "{}"),
+    # what nobody sees
+    ("<article>{}<p hidden>Secret</p><div style='display: none'>More</div><b style='display:none'>x</b></article>", "{}"),
+    ("<article>{}<p title='the hidden one'>Seen.</p></article>", "{}\nSeen."),
+])
+def test_what_belongs_to_the_article(page, text):
+    assert html_text.main_text(page.format(ARTICLE)) == text.format(ARTICLE_TEXT)
+
+
+@pytest.mark.parametrize("page", ["<div>a, b" * 100_000, "<div>" * 50_000 + "a</p></x>" * 50_000, "<ul><li><div>a" * 30_000, "<i class=ad>" * 100_000])
+def test_time_grows_with_the_page_alone(page):
+    import time
+
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 15  # a square law would take hours
+
+
 def test_licenses(spark):
     rows = [
         (1, "Released under the MIT License. Apache License, Version 2.0; under the mit-license"),
