@@ -59,8 +59,9 @@ def clean_lower(c) -> Column:
 
 
 def path_segment(c, index: int) -> Column:
-    """Zero-based element of a ``/``-separated path; NULL past the end."""
-    return F.get(F.split(_col(c), "/"), index)
+    """Zero-based element of a ``/``-separated path; negative ones count from the end.  NULL past either end."""
+    parts = F.split(_col(c), "/")
+    return F.get(parts, index if index >= 0 else F.size(parts) + index)
 
 
 def file_name_of(path_col) -> Column:

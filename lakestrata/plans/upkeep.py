@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.functions.parse import as_bigint, as_day, as_int, year_month_prefix
+from lakestrata.functions.events import CSV_OPTIONS, RAW_FIELDS
+from lakestrata.functions.parse import as_bigint, as_day, as_int, file_name_of, path_segment, year_month_prefix
 from lakestrata.layers import Lake, MergeSpec
 from lakestrata.operators.current import current_lines
 from lakestrata.operators.merge import merge
@@ -45,6 +46,24 @@ def redemption_text_load(
     return lake.read("raw", "redemption_text")
 
 
+def events_text_load(spark: SparkSession, path: str, fmt: str = "csv", lake: Lake | None = None) -> DataFrame:
+    """Load every headerless event file below ``path`` into the raw table, replacing what it held.
+
+    Files lie in folders named after the day they landed.  Each line keeps its file's name and that of the folder, so
+    a late or repeated delivery can be traced.  Header lines are ordinary lines.  Missing and empty fields are
+    NULL, fields beyond the sixth are dropped.
+    """
+    lake = lake or new_lake(spark, "events_text_load")
+    schema = ", ".join(f"{c} string" for c in RAW_FIELDS)  # stated, so that no file's first line decides it
+    landed = with_source_file(read_format(spark, path, fmt, schema, **CSV_OPTIONS, recursiveFileLookup=True))
+    lines = landed.select(
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_FIELDS], "filename",
+        file_name_of(path_segment("_metadata.file_path", -2)).alias("landing_day"),
+    )
+    lake.write(lines, "raw", "events_text")
+    return lake.read("raw", "events_text")
+
+
 # ---- merges on conditions ---------------------------------------------------------------------
 
 CONTACT_COLUMNS = ["householdid", "bankcustomernumber", "email"]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from lakestrata.functions.parse import file_name_of
 
 
-def read_format(spark: SparkSession, path: str, fmt: str, **options) -> DataFrame:
+def read_format(spark: SparkSession, path: str, fmt: str, schema: str | None = None, **options) -> DataFrame:
     """Every file under ``path`` in the named format (parquet, csv, json, orc, text ...)."""
-    return spark.read.format(fmt).options(**options).load(path)
+    reader = spark.read.format(fmt).options(**options)
+    return (reader.schema(schema) if schema else reader).load(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

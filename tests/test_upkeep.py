@@ -91,3 +91,20 @@ def test_merging_again_changes_nothing(spark, job):
     lake = new_lake(spark, "again")
     first = normalised(job(spark, data_root("sf0.001"), lake).collect())
     assert normalised(job(spark, data_root("sf0.001"), lake).collect()) == first
+
+
+def test_event_files_keep_their_folders_name(spark):
+    """Made-up lines: a first line with few fields, quotes, empty and surplus fields, and a name with spaces."""
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="dated-")
+    os.makedirs(f"{folder}/20240105")
+    with open(f"{folder}/20240105/day 1+.csv", "w") as file:
+        file.write('1,x\n\nid,ts,who,kind,value,props,more\n2, a ,,"","b, c","{\\"k\\":1}",9\n')
+    got = [tuple(r) for r in U.events_text_load(spark, folder).collect()]
+    tag = ("day 1+.csv", "20240105")
+    assert sorted(got) == [
+        ("1", "x", None, None, None, None, *tag), ("2", " a ", None, None, "b, c", '{"k":1}', *tag),
+        ("id", "ts", "who", "kind", "value", "props", *tag),
+    ]
