@@ -6,8 +6,8 @@ Every suffix of every test item is looked up there by binary search, which gives
 all its verbatim occurrences; occurrences that continue each other are joined to
 the longest match.  Documents stay in their tasks, nothing is shuffled.
 
-The test items travel to the tasks in blocks of at most ``BLOCK_BYTES``, so a
-large benchmark suite is searched block by block against all documents.
+The test items travel to the tasks in blocks of about ``BLOCK_BYTES``, each broadcast once, so a
+large benchmark suite is searched block by block against all documents and never held whole in one process.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -139,9 +140,12 @@ def find_matches(
     column named like a result is replaced.
     """
     out, earlier = docs, None
-    for tests in _blocks(items, item_id, item_text, window, block_bytes):
+    for block in _blocks(items, item_id, item_text, window, block_bytes):
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+        del block
 
-        def search(batch: pa.RecordBatch, tests: TestSuffixes = tests) -> list[pa.Array]:
+        def search(batch: pa.RecordBatch, sent: Broadcast[TestSuffixes] = sent) -> list[pa.Array]:
+            tests = sent.value
             split = [words(t) for t in text_bytes(batch, text)]
             doc, item, item_word, doc_word, length = longest_matches(split, tests)
             order = np.argsort(doc, kind="stable")

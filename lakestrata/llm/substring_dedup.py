@@ -27,9 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegralType, LongType, StringType, StructField, StructType
 
 from lakestrata.llm.common import append_columns, stored, text_bytes, unused
+from lakestrata.operators.joins import look_up
+from lakestrata.operators.running import running_total
 
 LENGTH = 100
 GRAM = 32
@@ -181,8 +183,31 @@ def position_ranks(docs: DataFrame, doc_id: str, text: str, windows: str, length
     return docs.select(doc_id, text, windows).mapInArrow(run, POSITION)
 
 
+def with_numbers(docs: DataFrame, doc_id: str, text: str, number: str) -> DataFrame:
+    """``docs`` with a whole ``number`` that ascends with the id and is the same only for rows with equal id and text.
+
+    Ids that are unique whole numbers serve as they are.  Otherwise the distinct pairs of id and text are numbered, those without
+    id last.
+    """
+    if isinstance(docs.schema[doc_id].dataType, IntegralType):
+        repeated = docs.groupBy(doc_id).agg(F.count(F.lit(1)).alias("_rows")).where(F.col(doc_id).isNull() | (F.col("_rows") > 1))
+        if repeated.isEmpty():
+            return docs.withColumn(number, F.col(doc_id).cast("long"))
+    none, name, content = (unused(docs, c) for c in ("no_id", "own_id", "content"))
+    marked = docs.withColumns({none: F.col(doc_id).isNull(), name: F.col(doc_id), content: F.xxhash64(text)})
+    marked = stored(marked, "repeated-ids")
+    pairs = marked.groupBy(none, name, content).agg(F.count(F.lit(1)).alias("_held"))
+    pairs = pairs.withColumns({"_all": F.lit(0), "_one": F.lit(1).cast("long")})
+    numbered = running_total(pairs, "_all", [none, name, content], "_one", number)
+    numbered = stored(numbered.select(name, content, "_held", number), "document-numbers")
+    return stored(look_up(marked, numbered, [name, content], "_held").select(*docs.columns, number), "numbered-documents")
+
+
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """Starts of strings of ``length`` bytes that also start earlier, as runs (``doc``, ``lo``, ``hi``)."""
+    """Starts of strings of ``length`` bytes that also start earlier, as runs (``doc``, ``lo``, ``hi``).
+
+    ``doc_id`` is a whole number without nulls.
+    """
     place = lambda at: F.struct("doc", at)
     around = Window.partitionBy("gram", "around")
     same = Window.partitionBy("gram")
@@ -231,12 +256,15 @@ def remove_repeats(
 
     The earlier of two strings is the one in the document with the smaller id, or that starts first in
     the same document.  Strings are judged on the input, not on what is left, and never cross documents.
-    ``kept`` names a column to return for the remaining bytes.  Null and short texts lose nothing.  Ids are
-    whole numbers; rows that repeat both id and text count as one document and are reported alike.
+    ``kept`` names a column to return for the remaining bytes.  Null and short texts lose nothing.  Ids may
+    be of any type that sorts.  Rows without id come after all others.  Rows with the same id and different texts are
+    documents of their own, in a fixed order; rows that repeat both count as one document and are reported alike.
     """
-    runs = repeated_windows(docs, doc_id, text, length, gram)
+    number = unused(docs, "number")
+    docs = with_numbers(docs.select(doc_id, text), doc_id, text, number)
+    runs = repeated_windows(docs, number, text, length, gram)
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("_runs"))
-    value = docs.select(F.col(doc_id), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_text"))
+    value = docs.select(doc_id, number, F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_text"))
     fields = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     fields += [StructField("kept_sha256", StringType())]
 
@@ -251,5 +279,5 @@ def remove_repeats(
 
     if kept:
         fields.append(StructField(kept, BinaryType()))
-    joined = value.join(runs, value[doc_id] == runs["doc"], "left").drop("doc")
+    joined = value.join(runs, value[number] == runs["doc"], "left").drop("doc", number)
     return append_columns(joined, finish, fields, drop=("_text", "_runs"))

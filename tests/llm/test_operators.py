@@ -228,6 +228,27 @@ def test_repeated_rows_count_as_one_document(spark):
     assert sorted(map(tuple, rows)) == sorted((i, *w) for i, w in want.items() for _ in range(2))
 
 
+@pytest.mark.parametrize("kind", ["int", "string", "long"])
+def test_passages_go_whatever_the_ids(spark, kind):
+    passage, other = "a passage of many words " * 8, "something else that is quite long " * 6
+    rows = [(None, "x" + passage), (2, "y" + passage), (1, "z" + passage), (1, other), (None, None)]
+    ids = spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+    got = {(r.doc_id, r.n_bytes): r.n_removed for r in substring_dedup.remove_repeats(ids).collect()}
+    assert len(got) == 5
+    first, second = ("1", "2") if kind == "string" else (1, 2)
+    assert got[second, 193] == got[None, 193] == 192  # all but the letter in front
+    # a text that repeats itself keeps its first period
+    assert got[first, 193] == 192 - 24 and got[first, len(other)] == len(other) - 34 and got[None, 0] == 0
+
+
+def test_benchmark_in_blocks_gives_the_same_matches(spark, docs, texts):
+    items = spark.createDataFrame([(f"i{i}", t) for i, t in texts[::9]], "item_id string, text string")
+    found = lambda size: sorted(
+        (r.doc_id, sorted(map(tuple, r.matches))) for r in decontaminate.find_matches(docs, items, block_bytes=size).collect()
+    )
+    assert found(300) == found(10**6)
+
+
 def test_repeated_passages_over_hashing_steps(monkeypatch):
     import numpy as np
 
