@@ -34,12 +34,15 @@ def latest_first() -> list[Column]:
     ]
 
 
-def with_version_rank(feed: DataFrame, name: str = "version_rank") -> DataFrame:
-    """Lines with a non-null key, each ranked within its key (1 = current line)."""
+def with_version_rank(feed: DataFrame, name: str = "version_rank", per: str | None = None) -> DataFrame:
+    """Lines with a non-null key, each ranked within its key (1 = current line), or within each value of ``per`` there."""
     keyed = feed.withColumn(KEY, redemption_key()).where(F.col(KEY).isNotNull())
-    return keyed.withColumn(name, F.row_number().over(Window.partitionBy(KEY).orderBy(*latest_first())))
+    return keyed.withColumn(name, F.row_number().over(Window.partitionBy(KEY, *([per] if per else [])).orderBy(*latest_first())))
 
 
-def current_lines(feed: DataFrame) -> DataFrame:
-    """One row per non-null trimmed redemptionid: its current line, plus column ``key``."""
-    return with_version_rank(feed, "_rank").where(F.col("_rank") == 1).drop("_rank")
+def current_lines(feed: DataFrame, per: str | None = None) -> DataFrame:
+    """One row per non-null trimmed redemptionid: its current line, plus column ``key``.
+
+    With ``per``, such as a month of landing, one row for each of that column's values: the line that was current then.
+    """
+    return with_version_rank(feed, "_rank", per).where(F.col("_rank") == 1).drop("_rank")

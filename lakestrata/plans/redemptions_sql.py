@@ -7,7 +7,7 @@ DuckDB and compare with the Spark jobs.
 
 from lakestrata.sources.tables import REDEMPTION_COLUMNS
 
-_CONTENT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in REDEMPTION_COLUMNS)
+CONTENT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in REDEMPTION_COLUMNS)
 
 # Shared pieces: the parsers and the current line per redemption.
 POINTS = "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(trim({c}) AS DECIMAL(38,2)) END"
@@ -21,7 +21,7 @@ CURRENT_CTE = f"""
 WITH ranked AS (
   SELECT *, trim(redemptionid) AS key,
          row_number() OVER (PARTITION BY trim(redemptionid)
-                            ORDER BY landed_at DESC, source_file DESC, {_CONTENT_ORDER}) AS rn
+                            ORDER BY landed_at DESC, source_file DESC, {CONTENT_ORDER}) AS rn
   FROM redemption_feed WHERE trim(redemptionid) IS NOT NULL
 ),
 cur AS (

@@ -52,6 +52,8 @@ CASES = [
     ("gold_program_month", rd.gold_program_month_frame, rds.GOLD_PROGRAM_MONTH_SQL),
     ("sponsor_settlement", st.sponsor_settlement, sts.SPONSOR_SETTLEMENT_SQL),
     ("points_liability", st.points_liability, sts.POINTS_LIABILITY_SQL),
+    ("settlement_corrections", st.settlement_corrections, sts.SETTLEMENT_CORRECTIONS_SQL),
+    ("member_statements", st.member_statements, sts.MEMBER_STATEMENTS_SQL),
     ("gold_program_month_incremental", ld.gold_program_month_incremental,
      rds.GOLD_PROGRAM_MONTH_SQL),
     ("related_items", rd.related_items, rds.RELATED_ITEMS_SQL),
