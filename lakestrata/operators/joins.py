@@ -10,32 +10,24 @@ from pyspark.sql import functions as F
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    by_left: str,
-    by_right: str,
-    on_left: str,
-    on_right: str,
-    row_id: str,
-    tie_break: list,
+    left: DataFrame, right: DataFrame, by_left: str, by_right: str, on_left: str, on_right: str, tie_break: list[str]
 ) -> DataFrame:
     """For each left row, attach the right row of the same ``by`` key with the latest ``on`` at or before it.
 
-    The join is an equi-join on the ``by`` key with a range condition, so it is a
-    sort-merge join whose skewed partitions adaptive execution splits.  The pick
-    of one right row per left row is a window on the unique ``row_id`` of the left
-    side, so no group there is larger than the right rows of one key.  Left rows
-    without a match keep NULL right columns.
+    Of right rows with equal ``on``, the one with the greatest ``tie_break`` columns counts, nulls lowest.  Each right row is
+    in force until the next one of its key, so a left row meets exactly one and the result is never larger than ``left``.
+    The join is an equi-join on the key whose skewed partitions adaptive execution splits; only the right side
+    is sorted per key.  Left rows without a match keep NULL right columns.
     """
-    r = right.select([F.col(c).alias(f"_r_{c}") for c in right.columns])
-    cond = (F.col(by_left) == F.col(f"_r_{by_right}")) & (F.col(f"_r_{on_right}") <= F.col(on_left))
-    joined = left.join(r, cond, "left")
-    order = [F.col(f"_r_{on_right}").desc_nulls_last()] + [
-        (F.col(f"_r_{c}").desc_nulls_last()) for c in tie_break
-    ]
-    w = Window.partitionBy(row_id).orderBy(*order)
-    picked = joined.withColumn("_asof_rank", F.row_number().over(w)).where("_asof_rank = 1").drop("_asof_rank")
-    return picked.select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in right.columns if c not in left.columns])
+    rest = [c for c in right.columns if c not in (by_right, on_right, *tie_break)]
+    known = right.where(F.col(by_right).isNotNull() & F.col(on_right).isNotNull())
+    best = known.groupBy(F.col(by_right).alias("_by"), F.col(on_right).alias("_from")).agg(F.max(F.struct(*tie_break, *rest)).alias("_row"))
+    in_force = best.withColumn("_until", F.lead("_from").over(Window.partitionBy("_by").orderBy("_from")))
+    now = F.col(on_left)
+    met = (F.col(by_left) == F.col("_by")) & (F.col("_from") <= now) & (F.col("_until").isNull() | (F.col("_until") > now))
+    values = {by_right: F.col("_by"), on_right: F.col("_from")} | {c: F.col("_row")[c] for c in [*tie_break, *rest]}
+    new = [values[c].alias(c) for c in right.columns if c not in left.columns]
+    return left.join(in_force, met, "left").select(*left.columns, *new)
 
 
 #: A key is frequent if it holds more than this part of all rows; so there are fewer than its inverse.

@@ -303,9 +303,7 @@ def redemptions_asof_account(spark: SparkSession, root: str) -> DataFrame:
     cur = current_redemptions(spark, root).where(F.col("member").isNotNull() & F.col("day").isNotNull())
     left = cur.select("key", "member", "day")
     snaps = T.account_snapshots(spark, root).select("customer_id", "snapshot_date", "updated_at", "tier", "status")
-    j = asof_join(
-        left, snaps, "member", "customer_id", "day", "snapshot_date", "key", ["updated_at", "tier", "status"]
-    )
+    j = asof_join(left, snaps, "member", "customer_id", "day", "snapshot_date", ["updated_at", "tier", "status"])
     return j.select("key", "member", "day", "snapshot_date", "tier", "status")
 
 

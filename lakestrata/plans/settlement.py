@@ -186,12 +186,15 @@ WITH activity AS (
   SELECT member, month, sum(redemption) AS redemptions, sum(event) AS events,
          CAST(coalesce(sum(points), 0) AS DECIMAL(38,2)) AS points
   FROM activity WHERE member IS NOT NULL AND month IS NOT NULL GROUP BY member, month
+), day_tier AS (
+  SELECT customer_id, snapshot_date, max(struct(updated_at, trim(tier) AS tier)).tier AS tier
+  FROM account WHERE snapshot_date IS NOT NULL GROUP BY customer_id, snapshot_date
 ), tiers AS (
-  SELECT member, month, max(struct(snapshot_date, updated_at, trim(tier) AS tier)).tier AS tier
-  FROM months JOIN account ON customer_id = member AND snapshot_date <= last_day(to_date(month, 'yyyyMM'))
-  GROUP BY member, month
+  SELECT *, lead(snapshot_date) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS replaced_on FROM day_tier
 )
-SELECT months.*, tier FROM months LEFT JOIN tiers USING (member, month)
+SELECT months.*, tier FROM months LEFT JOIN tiers
+ON customer_id = member AND snapshot_date <= last_day(to_date(month, 'yyyyMM'))
+AND (replaced_on IS NULL OR replaced_on > last_day(to_date(month, 'yyyyMM')))
 """
 
 

@@ -249,6 +249,20 @@ def test_member_months_count_everything_once(spark):
     assert got.select("member", "month").distinct().count() == total[3]
 
 
+def test_member_months_carry_the_tier_of_the_month_end(spark):
+    from lakestrata.plans.settlement import gold_member_month
+
+    root = data_root("odd")
+    states: dict[int, list] = {}
+    for a in T.account_snapshots(spark, root).dropna(subset=["customer_id", "snapshot_date", "updated_at"]).collect():
+        states.setdefault(a.customer_id, []).append((a.snapshot_date, a.updated_at, a.tier is not None, (a.tier or "").strip()))
+    rows = gold_member_month(spark, root).select("member", "month", "tier").collect()
+    for member, month, tier in rows:
+        known = [s for s in states.get(member, []) if s[0].strftime("%Y%m") <= month]
+        assert tier == (max(known)[3] if known and max(known)[2] else None)
+    assert len({r.tier for r in rows}) > 3
+
+
 def test_merge_needs_a_table(spark):
     with pytest.raises(FileNotFoundError):
         lake(spark, "none").write(spark.range(1), "gold", "t", MergeSpec(["id"]))

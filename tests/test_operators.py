@@ -94,7 +94,7 @@ def test_asof_join_picks_the_latest_state_on_or_before(spark):
         [(1, dt.date(2024, 1, 1), "Gold"), (1, dt.date(2024, 1, 10), "Silver"), (1, dt.date(2024, 2, 1), "Basic")],
         "customer_id int, snapshot_date date, tier string",
     )
-    got = {r.key: r.tier for r in asof_join(left, right, "member", "customer_id", "day", "snapshot_date", "key", ["tier"]).collect()}
+    got = {r.key: r.tier for r in asof_join(left, right, "member", "customer_id", "day", "snapshot_date", ["tier"]).collect()}
     assert got == {"a": "Silver", "b": None, "c": None}
 
 
