@@ -19,7 +19,7 @@ from lakestrata.operators.current import current_lines
 from lakestrata.layers import Lake, MergeSpec
 from lakestrata.operators import history as H
 from lakestrata.operators.merge import merge
-from lakestrata.plans.redemptions import gold_program_month_frame, program_month_totals
+from lakestrata.plans.redemptions import gold_program_month_frame, program_month_fields, totals_of_current
 from lakestrata.session import new_work_dir
 from lakestrata.sinks import store
 from lakestrata.sources import tables as T
@@ -346,31 +346,38 @@ def gold_program_month(spark: SparkSession, root: str, lake: Lake | None = None)
     return lake.read("gold", "program_month")
 
 
-def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, landed_after) -> str:
+def redemption_states(feed: DataFrame, landed_after) -> DataFrame:
+    """Each redemption's current line among those landed up to ``landed_after`` and among later ones (``fresh``).
+
+    Only the fields of program-month totals are kept, so the wide feed lines are shuffled once for both.
+    """
+    tagged = feed.withColumn("fresh", F.col("landed_at") > F.lit(landed_after))
+    return current_lines(tagged, "fresh").select("key", "fresh", *program_month_fields())
+
+
+def _store_states(lake: Lake, feed: DataFrame, landed_after) -> DataFrame:
+    lake.write(redemption_states(feed, landed_after), "trusted", "redemption_state")
+    return lake.read("trusted", "redemption_state")
+
+
+def refresh_gold_program_month(spark: SparkSession, root: str, lake: Lake, landed_after, states: DataFrame | None = None) -> str:
     """Bring the program-month gold table up to date with lines landed after ``landed_after``.
 
     Only groups that can have changed are recomputed: the groups of the
     affected redemptions' current lines before and after the new landings.
     The recomputed groups are merged into the gold table (update and insert),
-    and affected groups left without lines are deleted.
+    and affected groups left without lines are deleted.  ``states`` is what
+    ``redemption_states`` returns, if the caller has stored it already.
     """
-    feed = T.redemption_feed(spark, root)
-    touched = feed.where(F.col("landed_at") > F.lit(landed_after)).select(F.trim("redemptionid").alias("key")).distinct()
-
-    def groups(lines: DataFrame) -> DataFrame:
-        cur = typed_current_lines(lines).join(touched, "key", "left_semi")
-        return cur.where(F.col("redeemed_day").isNotNull()).select(
-            "program_id", F.date_format("redeemed_day", "yyyyMM").alias("month")
-        )
-
-    affected = groups(feed.where(F.col("landed_at") <= F.lit(landed_after))).unionByName(groups(feed)).distinct()
-    # redemptions with any line in an affected group: only these can count in one
-    in_groups = feed.select(
-        F.trim("redemptionid").alias("key"), as_int("programid").alias("program_id"),
-        F.date_format(as_day("redeemeddate"), "yyyyMM").alias("month"),
-    ).join(affected, ["program_id", "month"], "left_semi").select("key").distinct()
-    lines = feed.join(in_groups, F.trim("redemptionid") == in_groups["key"], "left_semi")
-    fresh = program_month_totals(lines, T.programs(spark, root)).join(affected, ["program_id", "month"], "left_semi")
+    if states is None:
+        states = _store_states(lake, T.redemption_feed(spark, root), landed_after)
+    touched = states.where("fresh").select("key")
+    before = states.where("NOT fresh")
+    changed = states.where("fresh").unionByName(before.join(touched, "key", "left_semi"))
+    affected = changed.select(F.col("pid").alias("program_id"), "month").dropna().distinct()
+    current = states.where("fresh").unionByName(before.join(touched, "key", "left_anti"))
+    in_groups = current.join(affected.withColumnRenamed("program_id", "pid"), ["pid", "month"], "left_semi")
+    fresh = totals_of_current(in_groups, T.programs(spark, root))
     emptied = affected.join(fresh, ["program_id", "month"], "left_anti")
     gold_cols = fresh.columns
     source = fresh.withColumn("op", F.lit("U")).unionByName(
@@ -389,9 +396,9 @@ def gold_program_month_incremental(spark: SparkSession, root: str, lookback_days
     feed = T.redemption_feed(spark, root)
     latest = feed.agg(F.max("landed_at")).first()[0]
     cutoff = latest - dt.timedelta(days=lookback_days)
-    older = feed.where(F.col("landed_at") <= F.lit(cutoff))
-    lake.write(program_month_totals(older, T.programs(spark, root)), "gold", "program_month")
-    refresh_gold_program_month(spark, root, lake, cutoff)
+    states = _store_states(lake, feed, cutoff)
+    lake.write(totals_of_current(states.where("NOT fresh"), T.programs(spark, root)), "gold", "program_month")
+    refresh_gold_program_month(spark, root, lake, cutoff, states)
     return lake.read("gold", "program_month")
 
 

@@ -14,6 +14,7 @@ from lakestrata.layers import Lake, MergeSpec
 from lakestrata.operators.history import HistoryOrderError
 from lakestrata.plans import feed_quality as fq
 from lakestrata.plans import loads as L
+from lakestrata.plans import redemptions as rd
 from lakestrata.sinks import store
 from lakestrata.sources import landing
 from lakestrata.sources import tables as T
@@ -275,3 +276,13 @@ def test_sample_holds_every_program(spark):
     sample = stratified_sample_program(spark, data_root())
     assert sample.select("program").distinct().count() == programs
     assert sample.count() < 0.03 * current_redemptions(spark, data_root()).count()
+
+
+def test_refreshing_gold_months_ranks_the_wide_lines_once(spark, monkeypatch):
+    ranked, rank = [], L.current_lines
+    for module in (L, rd):
+        monkeypatch.setattr(module, "current_lines", lambda feed, per=None: (ranked.append(per), rank(feed, per))[1])
+    got = L.gold_program_month_incremental(spark, data_root()).collect()
+    assert len(ranked) == 1
+    want = L.gold_program_month(spark, data_root()).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
