@@ -75,6 +75,13 @@ def test_components_on_a_chain(spark):
     assert all(got[i] == 1 for i in range(1, 30)) and got[30] == 30 and got[31] == 31
 
 
+def test_component_labels_are_not_sent_through_the_driver(spark):
+    edges = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "node long, ident string")
+    groups = min_label_components(edges, edges.select("node"))
+    assert sorted(map(tuple, groups.collect())) == [(1, 1), (2, 1), (3, 3)]
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_total_with_a_hot_group(spark):
     random.seed(3)
     rows = [(0 if random.random() < 0.4 else random.randint(1, 50), i, float(random.randint(-5, 20))) for i in range(4000)]
