@@ -419,7 +419,8 @@ def load_new_files(spark: SparkSession, landed: DataFrame, table: str) -> int:
     append holding its lines has committed, so a run that stops before its
     commit leaves nothing behind and the next run loads the file again.
     """
-    new = landed.join(loaded_files(spark, table), "source_file", "left_anti")
+    # one row per file, so the lines themselves need no shuffle
+    new = landed.join(F.broadcast(loaded_files(spark, table)), "source_file", "left_anti")
     n_files = new.select("source_file").distinct().count()
     if n_files:
         store.append(new.select(*T.FEED_COLUMNS), table)

@@ -286,3 +286,18 @@ def test_refreshing_gold_months_ranks_the_wide_lines_once(spark, monkeypatch):
     assert len(ranked) == 1
     want = L.gold_program_month(spark, data_root()).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_loading_new_files_does_not_shuffle_their_lines(spark, monkeypatch):
+    plans, append, limit = [], store.append, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(store, "append", lambda df, t: (plans.append(df._jdf.queryExecution().executedPlan().toString()), append(df, t))[1])
+    row = {c: "x" for c in T.REDEMPTION_COLUMNS} | {"landed_at": dt.datetime(2024, 1, 1)}
+    table = f"{tempfile.mkdtemp(prefix='new-files-')}/redemption"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for files in (["a"], ["a", "b"]):
+            landed = spark.createDataFrame([row | {"source_file": f} for f in files]).select(*T.FEED_COLUMNS)
+            assert L.load_new_files(spark, landed, table) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert store.read(spark, table).count() == 2 and "SortMergeJoin" not in plans[1]
