@@ -444,10 +444,14 @@ def redemption_incremental_load(spark: SparkSession, root: str, runs: int = 4) -
 
 # ---- schema inference -------------------------------------------------------------------------
 
+#: Lines in one exported text file, which one task reads whole because values may hold line breaks.
+EXPORT_LINES = 200_000
+
+
 def scan_infer_types(spark: SparkSession, root: str) -> DataFrame:
     """The redemption feed, exported as delimited text with a header, read with the types that its values imply."""
     path = f"{new_work_dir(spark, 'scan_infer_types')}/redemption"
     text = dict(sep="|", header=True, escape='"', quoteAll=True, emptyValue="", nullValue=None)
     feed = T.redemption_feed(spark, root).select(*T.REDEMPTION_COLUMNS, *T.LINEAGE_COLUMNS)
-    feed.write.options(**{k: v for k, v in text.items() if v is not None}).csv(path)
+    feed.write.option("maxRecordsPerFile", EXPORT_LINES).options(**{k: v for k, v in text.items() if v is not None}).csv(path)
     return read_with_inference(spark, path, sep="|", escape='"', multiLine=True)

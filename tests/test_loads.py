@@ -301,3 +301,9 @@ def test_loading_new_files_does_not_shuffle_their_lines(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert store.read(spark, table).count() == 2 and "SortMergeJoin" not in plans[1]
+
+
+def test_exported_text_is_cut_into_files_that_one_task_can_read(spark, monkeypatch):
+    monkeypatch.setattr(L, "EXPORT_LINES", 1000)
+    read = L.scan_infer_types(spark, data_root())
+    assert len(read.inputFiles()) >= read.count() / 1000 > 1
