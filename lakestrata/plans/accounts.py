@@ -83,11 +83,13 @@ def erase_members(lake: Lake, members: DataFrame) -> None:
     """
     accounts = lake.read("trusted", "account")
     gone = accounts.join(members, "customer_id", "left_semi")
-    nobody = F.lit(None).cast("bigint")
-    owners = members.select(_owner(F.col("customer_id"), F.lit(None).cast("string")).alias("_owner")).unionByName(
-        gone.select(_owner(nobody, F.col("bankcustomernumber")).alias("_owner"))
+    bank = F.trim("bankcustomernumber").alias("bank")
+    owners = members.select("customer_id", F.lit(None).cast("string").alias("bank")).unionByName(
+        gone.select(F.lit(None).cast("bigint").alias("customer_id"), bank)
     )
-    owners = owners.dropna().distinct().withColumn("_gone", F.lit(True))
+    # named only after the distinct, so that Spark shuffles owners for the join itself and can split a member with very many lines
+    owners = owners.distinct().select(_owner(F.col("customer_id"), F.col("bank")).alias("_owner")).dropna()
+    owners = owners.withColumn("_gone", F.lit(True))
 
     lines = lake.read("trusted", "redemption")
     owned = lines.withColumn("_owner", _owner(as_bigint("customerid"), F.col("bankcustomernumber"))).join(owners, "_owner", "left")

@@ -49,3 +49,30 @@ def test_erased_members_leave_no_trace(spark, scale):
         assert not members & {r[0] for r in lake.read("trusted", table).select("customer_id").distinct().collect()}
     assert lake.read("trusted", "event").where(F.col("customer_id").isNotNull()).count() > 0
     assert normalised(ac.member_erasure(spark, root, lake).collect()) == normalised(first.collect())
+
+
+def test_a_member_with_very_many_lines_is_erased_in_several_tasks(spark):
+    lake = new_lake(spark, "erasure-test")
+    n = F.col("id").cast("string")
+    lines = spark.range(0, 20000, 1, 8).select(
+        n.alias("redemptionid"), *[F.lit("7" if c == "customerid" else None).cast("string").alias(c) for c in ac.PERSONAL_COLUMNS],
+        F.sha2(n, 256).alias("redemptiondescription"), F.lit(False).alias("erased"),
+    )
+    lake.write(lines, "trusted", "redemption")
+    lake.write(spark.sql("SELECT 7L AS customer_id, 'B1' AS bankcustomernumber"), "trusted", "account")
+    lake.write(spark.sql("SELECT 1L AS event_id, 7L AS customer_id"), "trusted", "event")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ac.erase_members(lake, spark.sql("SELECT 7L AS customer_id"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    erased = lake.read("trusted", "redemption").where("erased AND customerid IS NULL")
+    assert erased.count() == 20000
+    assert erased.select("_metadata.file_path").distinct().count() > 1
