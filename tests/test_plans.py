@@ -65,3 +65,15 @@ def test_merge_broadcasts_a_small_change_set(spark):
     source = L.change_merge_source(T.redemption_changes(spark, data_root()))
     plan = merge(target, source, ["redemptionid"], check=False)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_versions_are_counted_without_moving_whole_lines(spark):
+    plan = executed(rd.redemption_latest_per_key(spark, data_root("sf0.001")))
+    moved = [line for line in plan.splitlines() if "HashAggregate(keys=[key" in line and "redemptiondescription" in line]
+    assert "digest" in plan and not moved
+
+
+def test_digests_tell_lines_apart(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (NULL, '', TIMESTAMP'2024-01-01 00:00:00.000001'), ('', NULL, TIMESTAMP'2024-01-01 00:00:00.000001'),
+        ('null', '', TIMESTAMP'2024-01-01 00:00:00.000001'), (NULL, '', TIMESTAMP'2024-01-01 00:00:00.000002') AS t(a, b, landed_at)""")
+    assert rows.select(rd.line_digest(["a", "b", "landed_at"])).distinct().count() == 4
