@@ -57,13 +57,17 @@ def add_new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """
     spark = batch.sparkSession
     order = ["file_name", "line_no", *[c for c in EVENT_COLUMNS if c != "event_id"]]
-    first = batch.groupBy("event_id").agg(F.min(F.struct(*order)).alias("e")).select("event_id", "e.*")
-    new = first.select(*EVENT_COLUMNS, _day().alias("day"))
-    if store.table_exists(spark, table):
-        days = [r.day for r in batch.select(_day().alias("day")).distinct().collect()]
-        known = store.read(spark, table).where(F.col("day").isin(days) & (F.col("_batch") != batch_id))
-        new = new.join(known.select("event_id"), "event_id", "left_anti")
-    add_batch(new, table, batch_id, "day")
+    batch = batch.select("event_id", *order).persist()  # parsing the lines costs most, and each use would do it again
+    try:
+        first = batch.groupBy("event_id").agg(F.min(F.struct(*order)).alias("e")).select("event_id", "e.*")
+        new = first.select(*EVENT_COLUMNS, _day().alias("day"))
+        if store.table_exists(spark, table):
+            days = [r.day for r in batch.select(_day().alias("day")).distinct().collect()]
+            known = store.read(spark, table).where(F.col("day").isin(days) & (F.col("_batch") != batch_id))
+            new = new.join(known.select("event_id"), "event_id", "left_anti")
+        add_batch(new, table, batch_id, "day")
+    finally:
+        batch.unpersist()
     return store.read(spark, table).where(F.col("_batch") == batch_id).select(*EVENT_COLUMNS)
 
 

@@ -8,11 +8,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakestrata.functions.events import split_lines
 from lakestrata.plans import events as E
 from lakestrata.plans import loads as L
+from lakestrata.session import new_work_dir
 from lakestrata.sources import tables as T
+from lakestrata.streaming.events import add_new_events
 from tests.conftest import data_root
 
 
@@ -138,3 +141,20 @@ def test_funnel_matches_python(spark, lines):
         d[2] += v and c and r
     got = {r.day: [r.viewers, r.adders, r.redeemers] for r in E.events_daily_funnel(spark, data_root()).collect()}
     assert got == days
+
+
+def test_a_micro_batch_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def parse(text):
+        parsed.add(1)
+        return text
+
+    table = f"{new_work_dir(spark, 'parse-test')}/events"
+    for batch_id in range(2):  # the second one is compared with the first
+        rows = [(f"f{batch_id}", i, i + batch_id, f"2024-01-0{1 + i}", 1, "view", 0.0) for i in range(5)]
+        batch = spark.createDataFrame(rows, "file_name string, line_no long, event_id long, t string, customer_id long, event_type string, value double")
+        new = add_new_events(batch.withColumn("ts", parse("t").cast("timestamp")), batch_id, table)
+        assert sorted(r.event_id for r in new.collect()) == ([0, 1, 2, 3, 4] if batch_id == 0 else [5])
+    assert parsed.value == 10
