@@ -54,6 +54,7 @@ def add_new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Store the micro-batch's events that are not in ``table`` yet and return them.
 
     Deliveries of one event share its timestamp, so only events stored for the same days are compared.
+    Both sides are sorted for it, as the stored ids would pass through the driver if they were broadcast.
     """
     spark = batch.sparkSession
     order = ["file_name", "line_no", *[c for c in EVENT_COLUMNS if c != "event_id"]]
@@ -64,7 +65,7 @@ def add_new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
         if store.table_exists(spark, table):
             days = [r.day for r in batch.select(_day().alias("day")).distinct().collect()]
             known = store.read(spark, table).where(F.col("day").isin(days) & (F.col("_batch") != batch_id))
-            new = new.join(known.select("event_id"), "event_id", "left_anti")
+            new = new.join(known.select("event_id").hint("merge"), "event_id", "left_anti")
         add_batch(new, table, batch_id, "day")
     finally:
         batch.unpersist()

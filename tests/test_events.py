@@ -15,6 +15,7 @@ from lakestrata.plans import events as E
 from lakestrata.plans import loads as L
 from lakestrata.session import new_work_dir
 from lakestrata.sources import tables as T
+from lakestrata.streaming import events as SE
 from lakestrata.streaming.events import add_new_events
 from tests.conftest import data_root
 
@@ -158,3 +159,15 @@ def test_a_micro_batch_is_parsed_once(spark):
         new = add_new_events(batch.withColumn("ts", parse("t").cast("timestamp")), batch_id, table)
         assert sorted(r.event_id for r in new.collect()) == ([0, 1, 2, 3, 4] if batch_id == 0 else [5])
     assert parsed.value == 10
+
+
+def test_stored_events_do_not_pass_through_the_driver(spark, monkeypatch, capsys):
+    write = SE.add_batch
+    monkeypatch.setattr(SE, "add_batch", lambda rows, *args: (rows.explain(), write(rows, *args)))
+    table = f"{new_work_dir(spark, 'join-test')}/events"
+    schema = "file_name string, line_no long, event_id long, ts timestamp, customer_id long, event_type string, value double"
+    for batch_id in range(2):
+        batch = spark.createDataFrame([("f", 1, 1, dt.datetime(2024, 1, 1), 1, "view", 0.0)], schema)
+        add_new_events(batch, batch_id, table)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans
