@@ -12,6 +12,7 @@ def test_tasks_read_little_unless_the_caller_chose(spark):
     own.conf.unset(READ)
     configure(own)
     assert int(own.conf.get(READ).rstrip("b")) == READ_BYTES
+    assert int(own.conf.get("spark.sql.files.openCostInBytes").rstrip("b")) * 32 == READ_BYTES
     own.conf.set(READ, "1m")
     configure(own)
     assert own.conf.get(READ) == "1m"
