@@ -118,18 +118,19 @@ def member_sessions(
 ) -> DataFrame:
     """Member sessions (a longer gap starts a new one) over distinct events, however late they arrive.
 
-    Each micro-batch adds the sessions that its new events form among themselves; reading joins
-    those of a member that overlap or lie within the gap, so late events extend or join sessions.
+    Each micro-batch adds pieces of sessions: a member's new events within one stretch of the clock as long as the
+    gap, which always belong together.  Reading joins a member's pieces that overlap or lie within the gap, so late
+    events extend or join sessions.  No member's events have to meet in one task, however many there are.
     """
     events = event_stream(spark, landing, files_per_trigger)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         new = add_new_events(batch, batch_id, f"{work}/events").dropna(subset=["customer_id", "ts"])
-        pieces = new.groupBy("customer_id", F.session_window("ts", f"{gap_seconds} seconds")).agg(
+        pieces = new.groupBy("customer_id", F.window("ts", f"{gap_seconds} seconds")).agg(
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == "redeem").alias("redeems"),
         )
-        add_batch(pieces.drop("session_window"), f"{work}/sessions", batch_id)
+        add_batch(pieces.drop("window"), f"{work}/sessions", batch_id)
 
     run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
     pieces = store.read(spark, f"{work}/sessions").withColumnRenamed("session_start", "piece_start")
