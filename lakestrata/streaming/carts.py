@@ -3,7 +3,8 @@
 Whether an add to the cart opens one, and whether the cart lapses after it, depends only on the member's events
 within a day of it.  So each micro-batch stores its new events, looks up those of the same members around
 the same days, and marks the adds near them anew.  Nothing else is read or kept open, and an event that
-arrives months late corrects the carts around it like any other.
+arrives months late corrects the carts around it like any other.  Members and carts are matched by sorting both sides,
+so that they don't pass through the driver.
 """
 
 from __future__ import annotations
@@ -67,9 +68,9 @@ def watch_carts(spark: SparkSession, landing: str, work: str, checkpoint: str, f
         new = _cart_events(add_new_events(batch, batch_id, events))
         days = [str(r[0]) for r in new.select(_days(2)).distinct().collect()]
         near = _cart_events(store.read(spark, events).where(F.col("day").isin(days)))
-        near = near.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+        near = near.join(new.select("customer_id").distinct().hint("merge"), "customer_id", "left_semi")
         # marks hold where all of the day before and after is read
-        sure = new.select("customer_id", _days(1).alias("_day")).distinct()
+        sure = new.select("customer_id", _days(1).alias("_day")).distinct().hint("merge")
         marked = mark_adds(near).withColumn("_day", F.to_date("ts")).join(sure, ["customer_id", "_day"], "left_semi")
         add_batch(marked.withColumnRenamed("_day", "day"), marks, batch_id, "day")
 
@@ -81,7 +82,8 @@ def watch_carts(spark: SparkSession, landing: str, work: str, checkpoint: str, f
         )
         due = due.select("customer_id", F.col("ts").alias("last_add"), alert_at.alias("alert_at")).distinct()
         if store.table_exists(spark, alerts):  # a cart that a late event marks anew may have been reported
-            due = due.join(store.read(spark, alerts).select("customer_id", "last_add"), ["customer_id", "last_add"], "left_anti")
+            known = store.read(spark, alerts).select("customer_id", "last_add").hint("merge")
+            due = due.join(known, ["customer_id", "last_add"], "left_anti")
         add_batch(due, alerts, batch_id)
 
     stream = event_stream(spark, landing, files_per_trigger)
