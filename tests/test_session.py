@@ -16,3 +16,10 @@ def test_tasks_read_little_unless_the_caller_chose(spark):
     own.conf.set(READ, "1m")
     configure(own)
     assert own.conf.get(READ) == "1m"
+
+
+def test_more_rows_get_more_writing_tasks(spark):
+    from lakestrata.session import TASK_ROWS, file_tasks
+
+    assert file_tasks(spark.range(10)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert file_tasks(spark.range(20 * TASK_ROWS + 1)) == 21
