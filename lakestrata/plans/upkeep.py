@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.events import CSV_OPTIONS, RAW_FIELDS
-from lakestrata.functions.parse import as_bigint, as_day, as_int, file_name_of, path_segment, year_month_prefix
+from lakestrata.functions.parse import as_bigint, as_day, as_int, file_name_of, year_month_prefix
 from lakestrata.layers import Lake, MergeSpec
 from lakestrata.operators.current import current_lines
 from lakestrata.operators.merge import merge
@@ -56,9 +56,10 @@ def events_text_load(spark: SparkSession, path: str, fmt: str = "csv", lake: Lak
     lake = lake or new_lake(spark, "events_text_load")
     schema = ", ".join(f"{c} string" for c in RAW_FIELDS)  # stated, so that no file's first line decides it
     landed = with_source_file(read_format(spark, path, fmt, schema, **CSV_OPTIONS, recursiveFileLookup=True))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     lines = landed.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_FIELDS], "filename",
-        file_name_of(path_segment("_metadata.file_path", -2)).alias("landing_day"),
+        file_name_of(folder).alias("landing_day"),
     )
     lake.write(lines, "raw", "events_text")
     return lake.read("raw", "events_text")

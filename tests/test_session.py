@@ -23,3 +23,15 @@ def test_more_rows_get_more_writing_tasks(spark):
 
     assert file_tasks(spark.range(10)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert file_tasks(spark.range(20 * TASK_ROWS + 1)) == 21
+
+
+def test_file_names_of_long_paths_are_found_at_once(spark):
+    import time
+
+    from lakestrata.functions.parse import file_name_of
+
+    path = "file:/" + "a" * 300_000
+    start = time.monotonic()
+    names = spark.createDataFrame([(f"{path}/day%201+2.csv",), ("x.csv",), (f"{path}/",), (None,)], "p string").select(file_name_of("p"))
+    assert [r[0] for r in names.collect()] == ["day 1+2.csv", "x.csv", "", None]
+    assert time.monotonic() - start < 10
