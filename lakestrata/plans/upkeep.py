@@ -164,7 +164,7 @@ def landing_month() -> Column:
 def compact_redemptions(spark: SparkSession, table: str) -> DataFrame:
     """Compact the raw redemption table; returns each month's lines and its data files before and after."""
     before = parts.part_files(spark, table)
-    parts.compact(spark, table, landing_month())
+    parts.compact(spark, table, landing_month(), before)
     after = parts.part_files(spark, table)
     files = spark.createDataFrame(
         [(month, len(before[month]), len(after[month])) for month in before],

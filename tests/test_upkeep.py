@@ -62,6 +62,16 @@ def test_compaction_keeps_the_rows_and_is_done_once(spark):
     assert parts.compact(spark, table, U.landing_month()) == [] and parts.part_files(spark, table) == files
 
 
+def test_compaction_lists_the_small_files_once_before_reading_them(spark, monkeypatch):
+    table = f"{new_work_dir(spark, 'listings')}/t"
+    feed = T.redemption_feed(spark, data_root("sf0.001")).select(*T.FEED_COLUMNS)
+    parts.append(feed, table, U.landing_month(), file_per="source_file")
+    listed, real = [], parts.part_files
+    monkeypatch.setattr(parts, "part_files", lambda *a: listed.append(real(*a)) or listed[-1])
+    U.compact_redemptions(spark, table)
+    assert sum(any(len(files) > 1 for files in found.values()) for found in listed) == 1
+
+
 def write_text(folder, name, lines):
     (folder / name).write_text("\n".join("|".join(line) for line in lines) + "\n", newline="")
 
